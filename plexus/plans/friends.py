@@ -97,3 +97,103 @@ def friend_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFram
 
 def mutual_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.mutual_count_distribution(mutual_friend_counts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the input tables, stating what the jobs above
+# return by a different route: plain edge self-joins instead of probing.
+FRIEND_LISTINGS_CTE = r"""
+body AS (SELECT regexp_replace(line, '\t+$', '') AS b FROM friend_lines),
+valid AS (SELECT split_part(b, chr(9), 1) AS user_id, split_part(b, chr(9), 2) AS rest
+          FROM body WHERE length(b) - length(replace(b, chr(9), '')) = 1),
+edges AS (SELECT DISTINCT user_id, f AS friend_id
+          FROM valid, unnest(string_split(rest, ',')) AS t(f)
+          WHERE f <> '' AND f <> user_id),
+fr AS (SELECT a.user_id AS user_a, a.friend_id AS user_b FROM edges a
+       JOIN edges b ON a.user_id = b.friend_id AND a.friend_id = b.user_id
+       WHERE a.user_id < a.friend_id),
+counts AS (SELECT f.user_a, f.user_b, count(e2.friend_id) AS mutual_count
+           FROM fr f LEFT JOIN edges e1 ON e1.user_id = f.user_a
+           LEFT JOIN edges e2 ON e2.user_id = f.user_b AND e2.friend_id = e1.friend_id
+           GROUP BY f.user_a, f.user_b),
+both_dirs AS (SELECT user_a AS user_id, user_b AS friend_id FROM fr
+              UNION ALL SELECT user_b, user_a FROM fr),
+tri AS (SELECT f1.user_a AS x, f1.user_b AS y, f2.user_b AS z FROM fr f1
+        JOIN fr f2 ON f2.user_a = f1.user_a AND f1.user_b < f2.user_b
+        JOIN fr f3 ON f3.user_a = f1.user_b AND f3.user_b = f2.user_b)
+"""
+
+LOAD_FRIEND_LISTS_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
+SELECT user_id, list_sort(list(friend_id)) AS friends FROM edges GROUP BY user_id"""
+
+FRIEND_LINE_REJECTS_SQL = r"""
+SELECT line FROM friend_lines
+WHERE length(regexp_replace(line, '\t+$', ''))
+      - length(replace(regexp_replace(line, '\t+$', ''), chr(9), '')) <> 1"""
+
+FRIEND_GRAPH_PROFILE_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
+SELECT (SELECT count(*) FROM friend_lines) AS lines,
+       (SELECT count(*) FROM friend_lines) - (SELECT count(*) FROM body
+         WHERE length(b) - length(replace(b, chr(9), '')) = 1) AS rejected,
+       (SELECT count(DISTINCT user_id) FROM edges) AS users,
+       (SELECT count(*) FROM fr) AS friendships,
+       (SELECT count(*) FROM edges e WHERE NOT EXISTS (SELECT 1 FROM edges r
+          WHERE r.user_id = e.friend_id AND r.friend_id = e.user_id)) AS one_sided"""
+
+MUTUAL_FRIEND_COUNTS_SQL = "WITH " + FRIEND_LISTINGS_CTE + "SELECT * FROM counts"
+
+TOP_FRIEND_PAIRS_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY mutual_count DESC, user_a, user_b) AS rank,
+                      user_a, user_b, mutual_count FROM counts) WHERE rank <= 10"""
+
+MUTUAL_FRIEND_LISTS_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
+SELECT f.user_a, f.user_b,
+       coalesce(list_sort(list(e2.friend_id) FILTER (WHERE e2.friend_id IS NOT NULL)), []) AS mutual
+FROM fr f LEFT JOIN edges e1 ON e1.user_id = f.user_a
+LEFT JOIN edges e2 ON e2.user_id = f.user_b AND e2.friend_id = e1.friend_id
+GROUP BY f.user_a, f.user_b"""
+
+MUTUAL_FRIENDS_SQL = "WITH " + FRIEND_LISTINGS_CTE + """,
+top AS (SELECT user_a, user_b FROM counts ORDER BY mutual_count DESC, user_a, user_b LIMIT 1)
+SELECT t.user_a, t.user_b,
+       coalesce((SELECT list_sort(list(e1.friend_id)) FROM edges e1 JOIN edges e2
+                 ON e1.friend_id = e2.friend_id
+                 WHERE e1.user_id = t.user_a AND e2.user_id = t.user_b), []) AS mutual
+FROM top t"""
+
+ONE_SIDED_FRIENDSHIPS_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
+SELECT user_id AS lister, friend_id AS listed FROM edges e
+WHERE NOT EXISTS (SELECT 1 FROM edges r WHERE r.user_id = e.friend_id AND r.friend_id = e.user_id)"""
+
+TRIANGLE_COUNT_SQL = "WITH " + FRIEND_LISTINGS_CTE + "SELECT count(*) AS triangles FROM tri"
+
+TOP_FRIENDS_PER_USER_SQL = "WITH " + FRIEND_LISTINGS_CTE + """,
+seen AS (SELECT user_a AS user_id, user_b AS friend_id, mutual_count FROM counts
+         UNION ALL SELECT user_b, user_a, mutual_count FROM counts)
+SELECT * FROM (SELECT user_id, row_number() OVER (PARTITION BY user_id
+                      ORDER BY mutual_count DESC, friend_id) AS rank, friend_id, mutual_count
+               FROM seen) WHERE rank <= 3"""
+
+CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + FRIEND_LISTINGS_CTE + """,
+reach(user_id, component) AS (
+    SELECT DISTINCT user_id, user_id FROM both_dirs
+    UNION
+    SELECT d.friend_id, r.component FROM reach r JOIN both_dirs d ON d.user_id = r.user_id),
+labels AS (SELECT user_id, min(component) AS component FROM reach GROUP BY user_id)
+SELECT user_id, component, count(*) OVER (PARTITION BY component) AS size FROM labels"""
+
+LOCAL_CLUSTERING_COEFFICIENT_SQL = "WITH " + FRIEND_LISTINGS_CTE + """,
+deg AS (SELECT user_id, count(*) AS degree FROM both_dirs GROUP BY user_id),
+per AS (SELECT u AS user_id, count(*) AS triangles
+        FROM (SELECT x AS u FROM tri UNION ALL SELECT y FROM tri UNION ALL SELECT z FROM tri)
+        GROUP BY u)
+SELECT d.user_id, d.degree, coalesce(p.triangles, 0) AS triangles,
+       CASE WHEN d.degree > 1 THEN 2.0 * coalesce(p.triangles, 0) / (d.degree * (d.degree - 1)) END
+           AS coefficient
+FROM deg d LEFT JOIN per p ON p.user_id = d.user_id"""
+
+FRIEND_DEGREE_DISTRIBUTION_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
+SELECT degree, count(*) AS users
+FROM (SELECT user_id, count(*) AS degree FROM both_dirs GROUP BY user_id) GROUP BY degree"""
+
+MUTUAL_COUNT_DISTRIBUTION_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
+SELECT mutual_count, count(*) AS friendships FROM counts GROUP BY mutual_count"""

@@ -64,3 +64,43 @@ def number_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("valid"), 1)).cast("bigint").alias("valid"),
         F.count(F.when(~F.col("valid"), 1)).cast("bigint").alias("invalid"),
         F.count_distinct(F.col("value") + F.lit(0.0)).cast("bigint").alias("distinct_values"))
+
+
+# Reference SQL (DuckDB) over the input tables: the exact median comes from
+# DuckDB's own median, not from buckets.
+NUMBER_VALUES_CTE = r"""
+parsed AS (SELECT batch, line, trim(line, ' ' || chr(9)) AS t FROM number_lines),
+checked AS (SELECT batch, line,
+                   coalesce(regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'),
+                            false) AS valid, t FROM parsed),
+vals AS (SELECT batch, CAST(t AS DOUBLE) AS value FROM checked WHERE valid)
+"""
+
+LOAD_NUMBERS_SQL = "WITH " + NUMBER_VALUES_CTE + "SELECT batch, value FROM vals"
+
+NUMBER_LINE_REJECTS_SQL = "WITH " + NUMBER_VALUES_CTE + "SELECT batch, line FROM checked WHERE NOT valid"
+
+NUMBER_MEAN_VARIANCE_SQL = "WITH " + NUMBER_VALUES_CTE + """
+SELECT avg(value) AS mean, var_pop(value) AS variance FROM vals HAVING count(value) > 0"""
+
+NUMBER_MIN_MAX_MEDIAN_SQL = "WITH " + NUMBER_VALUES_CTE + """
+SELECT min(value) AS minimum, max(value) AS maximum, median(value) AS median FROM vals
+HAVING count(value) > 0"""
+
+MEAN_VARIANCE_BY_BATCH_SQL = "WITH " + NUMBER_VALUES_CTE + """
+SELECT batch, count(value) AS n, avg(value) AS mean, var_pop(value) AS variance
+FROM vals GROUP BY batch"""
+
+MIN_MAX_MEDIAN_BY_BATCH_SQL = "WITH " + NUMBER_VALUES_CTE + """
+SELECT batch, min(value) AS minimum, max(value) AS maximum, median(value) AS median
+FROM vals GROUP BY batch"""
+
+MERGE_MOMENTS_SQL = "WITH " + NUMBER_VALUES_CTE + """
+SELECT count(value) AS n, avg(value) AS mean, var_pop(value) AS variance FROM vals
+HAVING count(value) > 0"""
+
+NUMBER_BATCH_PROFILE_SQL = "WITH " + NUMBER_VALUES_CTE + """
+SELECT batch, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid,
+       count(*) FILTER (WHERE NOT valid) AS invalid,
+       count(DISTINCT CASE WHEN valid THEN CAST(t AS DOUBLE) + 0.0 END) AS distinct_values
+FROM checked GROUP BY batch"""
