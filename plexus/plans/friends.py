@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from plexus.operators import graph as G
 from plexus.sources import friends as src
-from plexus.sources.tables import read_table
+from plexus.sources.tables import read_raw, read_table
 
 TOP_PAIRS = 10
 TOP_FRIENDS = 3
 
 
 def friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "friend_lines")
+    return read_raw(spark, tables_dir, "friend_lines")
 
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:

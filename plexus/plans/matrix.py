@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plexus.operators import matrix as M
 from plexus.sources import matrix as src
-from plexus.sources.tables import read_table
+from plexus.sources.tables import read_raw, read_table
 
 
 def matrix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "matrix_lines")
+    return read_raw(spark, tables_dir, "matrix_lines")
 
 
 def load_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

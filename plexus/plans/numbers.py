@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from plexus.operators import stats
 from plexus.session import work_path
 from plexus.sources import numbers as src
-from plexus.sources.tables import read_table
+from plexus.sources.tables import read_raw, read_table
 
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "number_lines")
+    return read_raw(spark, tables_dir, "number_lines")
 
 
 def load_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,13 +15,13 @@ from plexus.operators import feed as FD
 from plexus.operators import posts as P
 from plexus.sources import feed as feed_source
 from plexus.sources.lookups import read_lookups
-from plexus.sources.tables import read_table
+from plexus.sources.tables import read_raw, read_table
 
 HASHTAG = P.DEFAULT_HASHTAG
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "post_feed")
+    return read_raw(spark, tables_dir, "post_feed")
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a raw input table whose rows need CPU-heavy parsing.
+
+    A Parquet file splits only at row groups, so a small input written as
+    one row group scans as one task and leaves the other cores idle while
+    it parses. Such an input is spread round-robin over the default
+    parallelism; a large input already scans as many tasks and is left
+    as it is, so the extra shuffle never applies at scale.
+    """
+    return spread(read_table(spark, tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed_stream(spark: SparkSession, tables_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Open the post feed of ``tables_dir`` as a stream of its Parquet files.
