@@ -18,18 +18,19 @@ MEDIAN_BUCKETS = 1024
 MEDIAN_SUMMARY_ACCURACY = 10_000
 QUANTILE_ACCURACY = 1_000
 
-_ALL = "__all"
 
 
-def _keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Group keys; a constant key stands for 'no grouping'."""
-    if by:
-        return df, list(by)
-    return df.withColumn(_ALL, F.lit(0)), [_ALL]
+def _attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str],
+            cols: Sequence[str]) -> DataFrame:
+    """Add group-level ``cols`` of ``per_group`` to each row of its group.
 
-
-def _drop_all(df: DataFrame) -> DataFrame:
-    return df.drop(_ALL) if _ALL in df.columns else df
+    Grouped: an equi-join on the keys. Ungrouped: ``per_group`` has at most
+    one row and is read once as a scalar subquery, so no join is planned.
+    """
+    if keys:
+        return rows.join(per_group.select(*keys, *cols), list(keys))
+    scalar = per_group.select(F.struct(*cols).alias("s")).scalar()
+    return rows.select("*", *[scalar[c].alias(c) for c in cols])
 
 
 def mean_variance(df: DataFrame, value: str = "value", by: Sequence[str] = ()) -> DataFrame:
@@ -49,14 +50,15 @@ def merge_moments(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Two passes over the summaries only: the overall mean first, then the
     within-summary variances plus the spread of the summary means around it.
     """
-    s, keys = _keys(summaries.where(F.col("n") > 0), by)
-    totals = s.groupBy(*keys).agg(F.sum("n").alias("total"),
-                                  (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"))
+    s = summaries.where(F.col("n") > 0)
+    totals = s.groupBy(*by).agg(F.sum("n").alias("total"),
+                                (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"))
     spread = F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("grand"), 2))
-    out = (s.join(totals, keys).groupBy(*keys)
+    out = (_attach(s, totals, by, ["total", "grand"]).groupBy(*by)
            .agg(F.first("total").alias("n"), F.first("grand").alias("mean"),
                 (F.sum(spread) / F.first("total")).alias("variance")))
-    return _drop_all(out.select(*keys, F.col("n").cast("bigint"), "mean", "variance"))
+    return out.where(F.col("n").isNotNull()).select(
+        *by, F.col("n").cast("bigint"), "mean", "variance")
 
 
 def _bucket_index(bounds: Column, x: Column, size: int) -> Column:
@@ -75,29 +77,31 @@ def _bucket_index(bounds: Column, x: Column, size: int) -> Column:
         .otherwise(lo))
 
 
-def exact_ranks(df: DataFrame, value: str, keys: list[str], ranks: DataFrame) -> DataFrame:
+def exact_ranks(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
     """The value at given 1-based ranks of each group's sorted values.
 
-    ``ranks`` holds ``keys..., which, k, bounds``. Rows are bucketed by the
-    bounds; bucket counts locate the bucket of each rank, and only the
-    distinct values of those buckets are ranked.
+    ``values`` holds ``keys..., v``; ``ranks`` holds ``keys..., bounds, k1, k2``
+    (one row per group). Rows are bucketed by the bounds; bucket counts
+    locate the bucket of each rank, and only the distinct values of those
+    buckets are ranked.
     """
-    bounds = ranks.select(*keys, "bounds").dropDuplicates(keys)
-    data = (df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
-            .join(bounds, keys)
-            .select(*keys, "v", _bucket_index(F.col("bounds"), F.col("v"), MEDIAN_BUCKETS)
-                    .alias("bucket")))
+    keys = list(keys)
+    data = _attach(values, ranks, keys, ["bounds"]).select(
+        *keys, "v", _bucket_index(F.col("bounds"), F.col("v"), MEDIAN_BUCKETS).alias("bucket"))
     counts = data.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    targets = (ranks.select(*keys, "which", "k").join(counts, keys)
-               .where((F.col("before") < F.col("k")) & (F.col("k") <= F.col("before") + F.col("c")))
-               .select(*keys, "which", "bucket", (F.col("k") - F.col("before")).alias("r")))
-    values = (data.join(targets.select(*keys, "bucket").distinct(), keys + ["bucket"], "left_semi")
-              .groupBy(*keys, "bucket", "v").agg(F.count(F.lit(1)).alias("c")))
+    counts = _attach(counts, ranks, keys, ["k1", "k2"]).withColumn(
+        "before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    targets = (counts.select(*keys, "bucket", "before", "c", F.explode(F.array(
+        F.struct(F.lit(1).alias("which"), F.col("k1").alias("k")),
+        F.struct(F.lit(2).alias("which"), F.col("k2").alias("k")))).alias("t"))
+        .where((F.col("before") < F.col("t.k")) & (F.col("t.k") <= F.col("before") + F.col("c")))
+        .select(*keys, "t.which", "bucket", (F.col("t.k") - F.col("before")).alias("r")))
+    per_value = (data.join(targets.select(*keys, "bucket").distinct(), keys + ["bucket"], "left_semi")
+                 .groupBy(*keys, "bucket", "v").agg(F.count(F.lit(1)).alias("c")))
     w2 = Window.partitionBy(*keys, "bucket").orderBy("v")
-    values = values.withColumn("upto", F.sum("c").over(w2))
-    return (targets.join(values, keys + ["bucket"])
+    per_value = per_value.withColumn("upto", F.sum("c").over(w2))
+    return (targets.join(per_value, keys + ["bucket"])
             .where((F.col("upto") - F.col("c") < F.col("r")) & (F.col("r") <= F.col("upto")))
             .select(*keys, "which", "v"))
 
@@ -107,28 +111,23 @@ def min_max_median(df: DataFrame, value: str = "value", by: Sequence[str] = ())
 
     For an even count the median is the mean of the two middle values.
     """
-    d, keys = _keys(df.select(*by, value), by)
+    keys = list(by)
+    d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
     probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
     stats = (d.groupBy(*keys)
-             .agg(F.count(value).alias("n"), F.min(value).alias("minimum"),
-                  F.max(value).alias("maximum"),
-                  F.percentile_approx(value, probs, MEDIAN_SUMMARY_ACCURACY).alias("bounds"))
-             .where(F.col("n") > 0))
-    lower_middle = F.floor((F.col("n") + 1) / 2).cast("bigint")
-    upper_middle = (F.floor(F.col("n") / 2) + 1).cast("bigint")
-    ranks = (stats.select(*keys, "bounds", F.explode(F.array(
-        F.struct(F.lit(1).alias("which"), lower_middle.alias("k")),
-        F.struct(F.lit(2).alias("which"), upper_middle.alias("k")))).alias("t"))
-        .select(*keys, "bounds", "t.which", "t.k"))
-    picked = exact_ranks(d, value, keys, ranks)
+             .agg(F.count("v").alias("n"), F.min("v").alias("minimum"), F.max("v").alias("maximum"),
+                  F.percentile_approx("v", probs, MEDIAN_SUMMARY_ACCURACY).alias("bounds"))
+             .where(F.col("n") > 0)
+             .withColumn("k1", F.floor((F.col("n") + 1) / 2).cast("bigint"))
+             .withColumn("k2", (F.floor(F.col("n") / 2) + 1).cast("bigint")))
+    picked = exact_ranks(d, keys, stats)
     middle = (picked.groupBy(*keys)
               .agg(F.max(F.when(F.col("which") == 1, F.col("v"))).alias("low"),
-                   F.max(F.when(F.col("which") == 2, F.col("v"))).alias("high")))
-    median = (F.col("low") + F.col("high")) / 2
-    out = stats.join(middle, keys).select(
-        *keys, F.col("minimum").cast("double"), F.col("maximum").cast("double"),
-        median.cast("double").alias("median"))
-    return _drop_all(out)
+                   F.max(F.when(F.col("which") == 2, F.col("v"))).alias("high"))
+              .where(F.col("low").isNotNull()))
+    out = _attach(middle, stats, keys, ["minimum", "maximum"])
+    return out.select(*keys, F.col("minimum").cast("double"), F.col("maximum").cast("double"),
+                      ((F.col("low") + F.col("high")) / 2).cast("double").alias("median"))
 
 
 def approx_quantiles(df: DataFrame, value: str = "value", by: Sequence[str] = (),
