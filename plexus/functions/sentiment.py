@@ -8,8 +8,13 @@ Rules, applied to each word of the processed text (split on single spaces):
    zero by ``BOOSTER_STEP`` times the distance weight.
 3. If any of the three preceding words is a negator, ``v`` is multiplied by
    ``NEGATION_FACTOR`` once.
-4. The valences add up to ``s`` exactly (in decimals, so the order of
-   addition never matters), and ``compound = round(s / sqrt(s*s + 15), 4)``.
+4. The valences add up to ``s`` exactly, and
+   ``compound = round(s / sqrt(s*s + 15), 4)``.
+
+Exactness: valences have three decimals, pushes five and the negation
+factor two, so every word score is a whole number of 1e-7 units. Scores are
+added as BIGINT units (the order of addition never matters) and turned into
+a double once, giving the nearest double to the exact sum.
 
 The context of rules 2 and 3 only needs the word lists, so it is computed
 with array functions on the word array. The lexicon lookup is either a map
@@ -29,66 +34,87 @@ BOOSTER_STEP = Decimal("0.293")
 BOOSTER_DISTANCE_WEIGHTS = (Decimal("1"), Decimal("0.95"), Decimal("0.9"))
 NEGATION_FACTOR = Decimal("-0.74")
 COMPOUND_ALPHA = 15
-CONTEXT_WINDOW = 3
 
-VALENCE_TYPE = "decimal(6,3)"
-WORD_SCORE_TYPE = "decimal(18,7)"
-SUM_TYPE = "decimal(28,7)"
+# Fixed-point units: valences and pushes in 1e-5, the factor in 1e-2.
+VALENCE_UNITS = 10 ** 5
+FACTOR_UNITS = 10 ** 2
+SUM_UNITS = VALENCE_UNITS * FACTOR_UNITS
+PUSH_UNITS = tuple(int(BOOSTER_STEP * w * VALENCE_UNITS) for w in BOOSTER_DISTANCE_WEIGHTS)
+NEGATED_UNITS = int(NEGATION_FACTOR * FACTOR_UNITS)
 
 
 def _member(col: Column, words: list[str]) -> Column:
-    return col.isin(words) if words else F.lit(False)
+    return F.coalesce(col.isin(words), F.lit(False)) if words else F.lit(False)
+
+
+def valence_units(valence: Column) -> Column:
+    """A DECIMAL valence as a BIGINT count of 1e-5 units (exact for 3 decimals)."""
+    return (valence * F.lit(VALENCE_UNITS)).cast("bigint")
+
+
+def word_context(words: Column, pos: Column, negators: list[str], boosters: list[str]):
+    """Booster push (1e-5 units) and negation flag of the word at 1-based ``pos``."""
+    push = F.lit(0).cast("bigint")
+    negated = F.lit(False)
+    for d, units in enumerate(PUSH_UNITS, start=1):
+        prev = F.when(pos > d, F.try_element_at(words, pos - d))
+        push = push + F.when(_member(prev, boosters), F.lit(units)).otherwise(F.lit(0))
+        negated = negated | _member(prev, negators)
+    return push, negated
+
+
+def word_score(v_units: Column, push: Column, negated: Column) -> Column:
+    """One word's adjusted valence in 1e-7 units."""
+    v = F.coalesce(v_units, F.lit(0).cast("bigint"))
+    moved = F.when(v > 0, v + push).when(v < 0, v - push).otherwise(F.lit(0).cast("bigint"))
+    return moved * F.when(negated, F.lit(NEGATED_UNITS)).otherwise(F.lit(FACTOR_UNITS))
 
 
 def word_contexts(words: Column, negators: Iterable[str], boosters: Iterable[str]) -> Column:
-    """Per word: the word, its booster push and whether a negator precedes it."""
-    neg = sorted(set(negators))
-    boost = sorted(set(boosters))
+    """Per word: the word, its booster push (1e-5 units) and its negation flag."""
+    neg, boost = sorted(set(negators)), sorted(set(boosters))
 
     def context(w: Column, i: Column) -> Column:
-        push = F.lit(Decimal("0")).cast(WORD_SCORE_TYPE)
-        negated = F.lit(False)
-        for d, weight in enumerate(BOOSTER_DISTANCE_WEIGHTS, start=1):
-            prev = F.when(i >= d, F.try_element_at(words, i - d + 1))
-            step = F.lit(BOOSTER_STEP * weight).cast(WORD_SCORE_TYPE)
-            push = push + F.when(F.coalesce(_member(prev, boost), F.lit(False)), step).otherwise(
-                F.lit(Decimal("0")).cast(WORD_SCORE_TYPE))
-            negated = negated | F.coalesce(_member(prev, neg), F.lit(False))
-        return F.struct(w.alias("word"), push.cast(WORD_SCORE_TYPE).alias("push"),
-                        negated.alias("negated"))
+        push, negated = word_context(words, i + 1, neg, boost)
+        return F.struct(w.alias("word"), push.alias("push"), negated.alias("negated"))
 
     return F.transform(words, context)
 
 
-def adjusted_valence(valence: Column, push: Column, negated: Column) -> Column:
-    """Apply the booster push and the negation to one word's valence."""
-    v = F.coalesce(valence.cast(WORD_SCORE_TYPE), F.lit(Decimal("0")).cast(WORD_SCORE_TYPE))
-    moved = (F.when(v > 0, v + push).when(v < 0, v - push)
-             .otherwise(F.lit(Decimal("0"))).cast(WORD_SCORE_TYPE))
-    return F.when(negated, moved * F.lit(NEGATION_FACTOR)).otherwise(moved).cast(WORD_SCORE_TYPE)
-
-
 def lexicon_map(lexicon: Mapping[str, Decimal]) -> Column:
-    """A map literal token -> valence."""
+    """A map literal token -> valence in 1e-5 units."""
     keys = sorted(lexicon)
     if not keys:
-        return F.create_map().cast(f"map<string,{VALENCE_TYPE}>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(Decimal(lexicon[k])).cast(VALENCE_TYPE) for k in keys]))
+        return F.create_map().cast("map<string,bigint>")
+    return F.map_from_arrays(
+        F.array(*[F.lit(k) for k in keys]),
+        F.array(*[F.lit(int(Decimal(lexicon[k]) * VALENCE_UNITS)).cast("bigint") for k in keys]))
 
 
-def valence_sum(contexts: Column, lexicon: Mapping[str, Decimal]) -> Column:
-    """Exact sum ``s`` of the adjusted valences, looking words up in a map literal."""
+def valence_sum_units(words: Column, lexicon: Mapping[str, Decimal], negators: Iterable[str],
+                      boosters: Iterable[str]) -> Column:
+    """Exact sum of the adjusted valences in 1e-7 units, with a map-literal lexicon."""
     lex = lexicon_map(lexicon)
-    zero = F.lit(Decimal("0")).cast(SUM_TYPE)
-    return F.aggregate(
-        contexts, zero,
-        lambda acc, c: (acc + adjusted_valence(lex[c["word"]], c["push"], c["negated"])).cast(SUM_TYPE))
+    neg, boost = sorted(set(negators)), sorted(set(boosters))
+
+    tokens = sorted(lexicon)
+
+    def add(acc: Column, pos: Column) -> Column:
+        # Most words are not in the lexicon: a hash-set test skips the map
+        # lookup and the context for them.
+        word = F.element_at(words, pos)
+        push, negated = word_context(words, pos, neg, boost)
+        scored = word_score(lex[word], push, negated)
+        return acc + F.when(_member(word, tokens), scored).otherwise(F.lit(0).cast("bigint"))
+
+    positions = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
+    return F.when(F.size(words) > 0, F.aggregate(positions, F.lit(0).cast("bigint"), add)) \
+        .otherwise(F.lit(0).cast("bigint"))
 
 
-def compound(s: Column) -> Column:
+def compound(s_units: Column) -> Column:
     """Normalize the valence sum into [-1, 1], rounded half away from zero."""
-    sd = s.cast("double")
+    sd = s_units.cast("double") / F.lit(float(SUM_UNITS))
     return F.round(sd / F.sqrt(sd * sd + F.lit(COMPOUND_ALPHA)), 4)
 
 

@@ -80,25 +80,26 @@ def score(df: DataFrame, lookups: Lookups, key: str = "post_id") -> DataFrame:
     shuffle, and usable on a stream. A larger one is joined per word and the
     valences summed per ``key``.
     """
-    # Each step is its own column: the words array, its contexts and the sum
-    # are referenced many times by the next step and are computed once.
+    # The words array and the sum are their own columns: the next step reads
+    # them many times and they are computed once.
     df = df.withColumn("__words", S.split_words(F.col("processed")))
-    df = df.withColumn("__contexts", S.word_contexts(F.col("__words"), lookups.negators,
-                                                     lookups.boosters))
     lex = lookups.lexicon_map()
     if lex is not None:
-        return (df.withColumn("__s", S.valence_sum(F.col("__contexts"), lex))
+        s = S.valence_sum_units(F.col("__words"), lex, lookups.negators, lookups.boosters)
+        return (df.withColumn("__s", s)
                 .withColumn("compound", S.compound(F.col("__s")))
                 .withColumn("sentiment", S.label(F.col("compound")))
-                .drop("__words", "__contexts", "__s"))
-    words = df.select(key, F.explode("__contexts").alias("c")).select(
+                .drop("__words", "__s"))
+    contexts = S.word_contexts(F.col("__words"), lookups.negators, lookups.boosters)
+    words = df.select(key, F.explode(contexts).alias("c")).select(
         key, F.col("c.word").alias("word"), "c.push", "c.negated")
-    lexicon = lookups.lexicon.select(F.col("token").alias("word"), "valence")
+    lexicon = lookups.lexicon.select(F.col("token").alias("word"),
+                                     S.valence_units(F.col("valence")).alias("v"))
     sums = (words.join(lexicon, "word", "left")
-            .groupBy(key).agg(F.sum(S.adjusted_valence(F.col("valence"), F.col("push"),
-                                                       F.col("negated"))).alias("s")))
-    return (df.drop("__words", "__contexts").join(sums, key, "left")
-            .withColumn("__s", F.coalesce(F.col("s"), F.lit(0)))
+            .groupBy(key).agg(F.sum(S.word_score(F.col("v"), F.col("push"),
+                                                 F.col("negated"))).alias("s")))
+    return (df.drop("__words").join(sums, key, "left")
+            .withColumn("__s", F.coalesce(F.col("s"), F.lit(0).cast("bigint")))
             .withColumn("compound", S.compound(F.col("__s")))
             .withColumn("sentiment", S.label(F.col("compound"))).drop("s", "__s"))
 

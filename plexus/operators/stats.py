@@ -20,17 +20,26 @@ QUANTILE_ACCURACY = 1_000
 
 
 
-def _attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str],
-            cols: Sequence[str]) -> DataFrame:
-    """Add group-level ``cols`` of ``per_group`` to each row of its group.
+class GroupValues:
+    """Group-level values (one row per group) to attach to the rows of each group.
 
-    Grouped: an equi-join on the keys. Ungrouped: ``per_group`` has at most
-    one row and is read once as a scalar subquery, so no join is planned.
+    Grouped: attached by an equi-join on the keys. Ungrouped: the single row
+    is read once as one scalar subquery shared by every attachment, so no
+    join is planned and the summary is computed once.
     """
-    if keys:
-        return rows.join(per_group.select(*keys, *cols), list(keys))
-    scalar = per_group.select(F.struct(*cols).alias("s")).scalar()
-    return rows.select("*", *[scalar[c].alias(c) for c in cols])
+
+    def __init__(self, per_group: DataFrame, keys: Sequence[str]):
+        self.per_group = per_group
+        self.keys = list(keys)
+        self._scalar = None
+        if not self.keys:
+            values = [c for c in per_group.columns]
+            self._scalar = per_group.select(F.struct(*values).alias("s")).scalar()
+
+    def attach(self, rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+        if self.keys:
+            return rows.join(self.per_group.select(*self.keys, *cols), self.keys)
+        return rows.select("*", *[self._scalar[c].alias(c) for c in cols])
 
 
 def mean_variance(df: DataFrame, value: str = "value", by: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +63,7 @@ def merge_moments(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = s.groupBy(*by).agg(F.sum("n").alias("total"),
                                 (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"))
     spread = F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("grand"), 2))
-    out = (_attach(s, totals, by, ["total", "grand"]).groupBy(*by)
+    out = (GroupValues(totals, by).attach(s, ["total", "grand"]).groupBy(*by)
            .agg(F.first("total").alias("n"), F.first("grand").alias("mean"),
                 (F.sum(spread) / F.first("total")).alias("variance")))
     return out.where(F.col("n").isNotNull()).select(
@@ -77,20 +86,20 @@ def _bucket_index(bounds: Column, x: Column, size: int) -> Column:
         .otherwise(lo))
 
 
-def exact_ranks(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
+def exact_ranks(values: DataFrame, keys: Sequence[str], ranks: GroupValues) -> DataFrame:
     """The value at given 1-based ranks of each group's sorted values.
 
-    ``values`` holds ``keys..., v``; ``ranks`` holds ``keys..., bounds, k1, k2``
-    (one row per group). Rows are bucketed by the bounds; bucket counts
+    ``values`` holds ``keys..., v``; ``ranks`` holds group values with
+    ``bounds, k1, k2``. Rows are bucketed by the bounds; bucket counts
     locate the bucket of each rank, and only the distinct values of those
     buckets are ranked.
     """
     keys = list(keys)
-    data = _attach(values, ranks, keys, ["bounds"]).select(
+    data = ranks.attach(values, ["bounds"]).select(
         *keys, "v", _bucket_index(F.col("bounds"), F.col("v"), MEDIAN_BUCKETS).alias("bucket"))
     counts = data.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = _attach(counts, ranks, keys, ["k1", "k2"]).withColumn(
+    counts = ranks.attach(counts, ["k1", "k2"]).withColumn(
         "before", F.coalesce(F.sum("c").over(w), F.lit(0)))
     targets = (counts.select(*keys, "bucket", "before", "c", F.explode(F.array(
         F.struct(F.lit(1).alias("which"), F.col("k1").alias("k")),
@@ -120,12 +129,13 @@ def min_max_median(df: DataFrame, value: str = "value", by: Sequence[str] = ())
              .where(F.col("n") > 0)
              .withColumn("k1", F.floor((F.col("n") + 1) / 2).cast("bigint"))
              .withColumn("k2", (F.floor(F.col("n") / 2) + 1).cast("bigint")))
-    picked = exact_ranks(d, keys, stats)
+    group = GroupValues(stats, keys)
+    picked = exact_ranks(d, keys, group)
     middle = (picked.groupBy(*keys)
               .agg(F.max(F.when(F.col("which") == 1, F.col("v"))).alias("low"),
                    F.max(F.when(F.col("which") == 2, F.col("v"))).alias("high"))
               .where(F.col("low").isNotNull()))
-    out = _attach(middle, stats, keys, ["minimum", "maximum"])
+    out = group.attach(middle, ["minimum", "maximum"])
     return out.select(*keys, F.col("minimum").cast("double"), F.col("maximum").cast("double"),
                       ((F.col("low") + F.col("high")) / 2).cast("double").alias("median"))
 

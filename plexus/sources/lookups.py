@@ -59,23 +59,28 @@ class Lookups:
     word_lists: DataFrame
     _cache: dict = field(default_factory=dict)
 
+    def _lists(self) -> dict[str, list[str]]:
+        """All three word lists, read in one bounded query."""
+        if "lists" not in self._cache:
+            names = (STOP, NEGATOR, BOOSTER)
+            rows = bounded_rows(
+                self.word_lists.where(F.col("list_name").isin(*names) & F.col("word").isNotNull())
+                .select("list_name", "word").distinct(), len(names) * MAX_WORD_LIST, "word lists")
+            self._cache["lists"] = {n: sorted(r.word for r in rows if r.list_name == n)
+                                    for n in names}
+        return self._cache["lists"]
+
     @property
     def stop_words(self) -> list[str]:
-        if STOP not in self._cache:
-            self._cache[STOP] = word_list(self.word_lists, STOP)
-        return self._cache[STOP]
+        return self._lists()[STOP]
 
     @property
     def negators(self) -> list[str]:
-        if NEGATOR not in self._cache:
-            self._cache[NEGATOR] = word_list(self.word_lists, NEGATOR)
-        return self._cache[NEGATOR]
+        return self._lists()[NEGATOR]
 
     @property
     def boosters(self) -> list[str]:
-        if BOOSTER not in self._cache:
-            self._cache[BOOSTER] = word_list(self.word_lists, BOOSTER)
-        return self._cache[BOOSTER]
+        return self._lists()[BOOSTER]
 
     def load(self) -> "Lookups":
         """Read the word lists and the lexicon now (before a stream starts)."""

@@ -22,19 +22,37 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     A Parquet file splits only at row groups, so a small input written as
     one row group scans as one task and leaves the other cores idle while
-    it parses. Such an input is spread round-robin over the default
-    parallelism; a large input already scans as many tasks and is left
-    as it is, so the extra shuffle never applies at scale.
+    it parses. An input smaller than one split per core is spread
+    round-robin over the default parallelism; a large input already scans
+    as many tasks and is left as it is, so the extra shuffle never applies
+    at scale.
     """
-    return spread(read_table(spark, tables_dir, name))
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
+    return spread(df, _size_bytes(spark, path))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def _size_bytes(spark: SparkSession, path: str) -> int:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(jvm_path).getLength()
+
+
+def spread(df: DataFrame, size_bytes: int | None = None) -> DataFrame:
+    """Round-robin a small ``df`` over the default parallelism.
+
+    Small means below one split (``spark.sql.files.maxPartitionBytes``) per
+    core when ``size_bytes`` is given, else fewer partitions than cores.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if size_bytes is not None:
+        split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728"))
+                    .rstrip("b").rstrip("B") or 134217728)
+        small = size_bytes < cores * split
+    else:
+        small = df.rdd.getNumPartitions() < cores
+    return df.repartition(cores) if small else df
 
 
 def read_feed_stream(spark: SparkSession, tables_dir: str,
