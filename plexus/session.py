@@ -14,8 +14,10 @@ def build_session(app_name: str = "plexus", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings every plexus job assumes.
 
-    UTC session time, adaptive execution with skew-join splitting, and no web
-    UI. On a cluster, pass ``master=None`` and let spark-submit decide.
+    UTC session time, adaptive execution with skew-join splitting, stream
+    state kept in RocksDB (off the JVM heap, so large deduplication and
+    window state does not pressure executors' memory), and no web UI. On a
+    cluster, pass ``master=None`` and let spark-submit decide.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +27,8 @@ def build_session(app_name: str = "plexus", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
