@@ -234,3 +234,82 @@ def connected_components(fr: DataFrame, max_iterations: int = 200) -> DataFrame:
     return (labels.join(sizes, "label")
             .select("user_id", F.col("label").alias("component"),
                     F.col("size").cast("bigint").alias("size")))
+
+
+HEAVY_DEGREE = 1000
+
+
+def recommendations(fr: DataFrame, k: int = 10, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+    """``user_id, rank, candidate, shared``: per user, the k best non-friends.
+
+    ``shared(u, c)`` counts the users w with u-w and w-c friendships; a
+    candidate has ``shared >= 1`` and is neither u nor a friend of u. Ranked
+    by shared descending, then candidate id.
+
+    Exact without pairing up all friends of a popular user: friends w with
+    degree up to ``heavy_degree`` (light) contribute their co-friend pairs
+    directly, at most ``heavy_degree ** 2`` per w. Heavier users (hubs) are
+    summarized per user as the sorted array of the user's hub friends, its
+    signature. A candidate reached through light friends gets its hub part
+    from the two signatures. A candidate reached only through hubs scores
+    the overlap of the signatures; since all users of one signature score
+    alike for u, u only takes the first members of each overlapping
+    signature, as many as its exclusions in that signature plus k. Members
+    are ranked with a window group limit, so no signature is sorted whole.
+    """
+    links = both_directions(fr)
+    deg = degrees(fr)
+    hubs = deg.where(F.col("degree") > heavy_degree).select(F.col("user_id").alias("hub"))
+    via = links.select(F.col("user_id").alias("u"), F.col("friend_id").alias("w"))
+
+    light = via.join(hubs.withColumnRenamed("hub", "w"), "w", "left_anti")
+    # shared is symmetric: count each unordered pair once, then mirror it.
+    once = (light.join(light.withColumnRenamed("u", "c"), "w")
+            .where(F.col("u") < F.col("c"))
+            .groupBy("u", "c").agg(F.count(F.lit(1)).alias("light")))
+    pairs = once.unionByName(once.select(F.col("c").alias("u"), F.col("u").alias("c"), "light"))
+    friends_of = links.select(F.col("user_id").alias("u"), F.col("friend_id").alias("c"))
+    pairs = pairs.join(friends_of, ["u", "c"], "left_anti")
+
+    wr = Window.partitionBy("u").orderBy(F.desc("shared"), "c")
+    if hubs.limit(1).count() == 0:
+        return _ranked(pairs.select("u", "c", F.col("light").alias("shared")), wr, k)
+
+    sig = (via.join(hubs.withColumnRenamed("hub", "w"), "w")
+           .groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("sig")))
+    empty = F.array().cast("array<string>")
+    scored_light = (pairs.join(sig, "u", "left")
+                    .join(sig.select(F.col("u").alias("c"), F.col("sig").alias("c_sig")), "c", "left")
+                    .select("u", "c", (F.col("light") + F.size(F.array_intersect(
+                        F.coalesce("sig", empty), F.coalesce("c_sig", empty)))).alias("shared")))
+
+    # Users reached only through hubs: one row per (u, overlapping signature).
+    sig_of_hub = sig.select("sig", F.explode("sig").alias("hub")).distinct()
+    touching = (sig.select("u", F.col("sig").alias("u_sig"), F.explode("sig").alias("hub"))
+                .join(sig_of_hub, "hub").select("u", "u_sig", "sig").distinct()
+                .select("u", "sig", F.size(F.array_intersect("u_sig", "sig")).alias("shared")))
+    excluded = (friends_of.unionByName(pairs.select("u", "c"))
+                .unionByName(sig.select("u", F.col("u").alias("c"))))
+    ex_per_sig = (excluded.join(sig.select(F.col("u").alias("c"), "sig"), "c")
+                  .groupBy("u", "sig").agg(F.count(F.lit(1)).alias("ex")))
+    need = (touching.join(ex_per_sig, ["u", "sig"], "left")
+            .select("u", "sig", "shared", (F.coalesce("ex", F.lit(0)) + k).alias("need")))
+    # One number to the driver: a literal bound lets the member ranking keep
+    # only that many rows per signature in each task (window group limit).
+    depth = need.agg(F.max("need")).first()[0]
+    if depth is None:
+        return _ranked(scored_light, wr, k)
+    w = Window.partitionBy("sig").orderBy("c")
+    members = (sig.select(F.col("u").alias("c"), "sig")
+               .withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= depth))
+    scored_hubs = (need.join(members, "sig").where(F.col("pos") <= F.col("need"))
+                   .select("u", "c", "shared")
+                   .join(excluded, ["u", "c"], "left_anti"))
+
+    return _ranked(scored_light.unionByName(scored_hubs), wr, k)
+
+
+def _ranked(scored: DataFrame, w, k: int) -> DataFrame:
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(F.col("u").alias("user_id"), F.col("rank").cast("bigint"),
+                    F.col("c").alias("candidate"), F.col("shared").cast("bigint")))

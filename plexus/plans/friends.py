@@ -83,6 +83,11 @@ def top_friends_per_user(spark: SparkSession, tables_dir: str, k: int = TOP_FRIE
     return G.top_friends_per_user(mutual_friend_counts(spark, tables_dir), k)
 
 
+def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP_PAIRS) -> DataFrame:
+    """Per user, up to k non-friends ranked by friends in common."""
+    return G.recommendations(G.friendships(listings(spark, tables_dir)), k)
+
+
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.connected_components(G.friendships(listings(spark, tables_dir)))
 
@@ -197,3 +202,12 @@ FROM (SELECT user_id, count(*) AS degree FROM both_dirs GROUP BY user_id) GROUP
 
 MUTUAL_COUNT_DISTRIBUTION_SQL = "WITH " + FRIEND_LISTINGS_CTE + """
 SELECT mutual_count, count(*) AS friendships FROM counts GROUP BY mutual_count"""
+
+FRIEND_RECOMMENDATIONS_SQL = "WITH " + FRIEND_LISTINGS_CTE + """,
+shared AS (SELECT a.user_id AS u, b.user_id AS c, count(*) AS shared FROM both_dirs a
+           JOIN both_dirs b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id
+           WHERE NOT EXISTS (SELECT 1 FROM both_dirs f WHERE f.user_id = a.user_id
+                             AND f.friend_id = b.user_id)
+           GROUP BY 1, 2)
+SELECT * FROM (SELECT u AS user_id, row_number() OVER (PARTITION BY u ORDER BY shared DESC, c) AS rank,
+                      c AS candidate, shared FROM shared) WHERE rank <= 10"""

@@ -141,3 +141,34 @@ def test_top_friends_per_user_sees_both_sides(spark):
     edges = src.friend_edges(lines(spark, G1))
     got = G.top_friends_per_user(G.mutual_counts(edges), 3).where(F.col("user_id") == "9").collect()
     assert [(r.rank, r.friend_id, r.mutual_count) for r in got] == [(1, "1", 2), (2, "10", 1), (3, "2", 1)]
+
+
+def _brute_recommendations(listed, k=10):
+    fr, _, nbr, _ = _brute(listed)
+    out = {}
+    for u in nbr:
+        shared = {}
+        for w in nbr[u]:
+            for c in nbr[w]:
+                if c != u and c not in nbr[u]:
+                    shared[c] = shared.get(c, 0) + 1
+        best = sorted(shared.items(), key=lambda t: (-t[1], t[0]))[:k]
+        out.update({(u, i + 1): (c, s) for i, (c, s) in enumerate(best)})
+    return out
+
+
+@pytest.mark.parametrize("seed,heavy", [(1, 1000), (2, 6), (3, 4), (4, 2)])
+def test_recommendations_match_brute_force(spark, seed, heavy):
+    # a random graph plus two hubs that most users list and are listed by
+    listed = _random_graph(seed, n=40, p=0.12)
+    for hub in ("h1", "h2"):
+        listed[hub] = set()
+        for u in list(listed)[: 30 if hub == "h1" else 18]:
+            if u != hub:
+                listed[hub].add(u)
+                listed[u].add(hub)
+    rows = [f"{u}\t{','.join(sorted(v))}" for u, v in listed.items()]
+    edges = src.friend_edges(lines(spark, rows))
+    got = {(r.user_id, r.rank): (r.candidate, r.shared)
+           for r in G.recommendations(G.friendships(edges), 10, heavy).collect()}
+    assert got == _brute_recommendations(listed)
