@@ -104,7 +104,7 @@ def mutual_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     return G.mutual_count_distribution(mutual_friend_counts(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the input tables, stating what the jobs above
+# Equivalent SQL (DuckDB) over the input tables, stating what the jobs above
 # return by a different route: plain edge self-joins instead of probing.
 FRIEND_LISTINGS_CTE = r"""
 body AS (SELECT regexp_replace(line, '\t+$', '') AS b FROM friend_lines),

@@ -33,7 +33,7 @@ def matrix_operand_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.operand_stats(load_matrix_entries(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the input tables.
+# Equivalent SQL (DuckDB) over the input tables.
 MATRIX_ENTRIES_CTE = r"""
 split AS (SELECT line, list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9))) AS p
           FROM matrix_lines),

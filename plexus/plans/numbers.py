@@ -66,7 +66,7 @@ def number_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct(F.col("value") + F.lit(0.0)).cast("bigint").alias("distinct_values"))
 
 
-# Reference SQL (DuckDB) over the input tables: the exact median comes from
+# Equivalent SQL (DuckDB) over the input tables: the exact median comes from
 # DuckDB's own median, not from buckets.
 NUMBER_VALUES_CTE = r"""
 parsed AS (SELECT batch, line, trim(line, ' ' || chr(9)) AS t FROM number_lines),

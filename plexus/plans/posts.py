@@ -141,7 +141,7 @@ def _sql_text(pattern: str) -> str:
     return "'" + pattern.replace("'", "''") + "'"
 
 
-# Reference SQL (DuckDB) over the input tables. Words are scored
+# Equivalent SQL (DuckDB) over the input tables. Words are scored
 # relationally (one row per word, self-joined to its three predecessors)
 # rather than with array functions.
 _STOP = "(SELECT word FROM word_lists WHERE list_name = 'stop' AND word IS NOT NULL)"

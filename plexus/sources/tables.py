@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plexus.sources.files import is_dir, size_bytes
+
 # The raw input tables the jobs read, with the columns each job needs.
 FEED_SCHEMA = "feed_offset BIGINT, received_at TIMESTAMP, payload STRING"
 
@@ -29,13 +31,7 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     path = table_path(tables_dir, name)
     df = spark.read.parquet(path)
-    return spread(df, _size_bytes(spark, path))
-
-
-def _size_bytes(spark: SparkSession, path: str) -> int:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(jvm_path).getLength()
+    return spread(df, size_bytes(spark, path))
 
 
 def spread(df: DataFrame, size_bytes: int | None = None) -> DataFrame:
@@ -66,9 +62,7 @@ def read_feed_stream(spark: SparkSession, tables_dir: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, "post_feed")
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
+    if is_dir(spark, path):
         return reader.parquet(path)
     return (reader.option("pathGlobFilter", "post_feed.parquet")
             .parquet(tables_dir.rstrip("/")))

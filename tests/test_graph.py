@@ -114,7 +114,7 @@ def test_graph_operators_match_brute_force(spark, seed):
     assert sum(r.triangles for r in local.values()) == 3 * tri
     assert {u: r.degree for u, r in local.items()} == {u: len(v) for u, v in nbr.items()}
     comps = {r.user_id: (r.component, r.size) for r in G.connected_components(friendships).collect()}
-    # union-find over the friendships gives the reference labelling
+    # union-find over the friendships gives the expected labelling
     parent = {u: u for u in nbr}
 
     def find(x):

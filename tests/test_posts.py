@@ -63,7 +63,7 @@ def test_join_scorer_equals_map_scorer(spark, lookups):
     assert by_map == by_join
 
 
-def test_contract_example_negation_reaches_both_words(spark, lookups):
+def test_worked_example_negation_reaches_both_words(spark, lookups):
     lex = spark.createDataFrame([("good", Decimal("1.8")), ("awful", Decimal("-2.1"))],
                                 "token string, valence decimal(6,3)")
     lk = Lookups(lookups.gazetteer, lex, lookups.word_lists)
