@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets of the exact median: bounds come from an approximate quantile
-# summary, then only the bucket holding the middle rank is ranked exactly.
+# The exact median: bucket bounds and a margin around the middle come from an
+# approximate quantile summary, then only values near the middle are ranked.
 MEDIAN_BUCKETS = 1024
 MEDIAN_SUMMARY_ACCURACY = 10_000
+MEDIAN_MARGIN = 0.005
+MEDIAN_SMALL_GROUP = 100_000
 QUANTILE_ACCURACY = 1_000
 
 
@@ -86,51 +88,63 @@ def _bucket_index(bounds: Column, x: Column, size: int) -> Column:
         .otherwise(lo))
 
 
-def exact_ranks(values: DataFrame, keys: Sequence[str], ranks: GroupValues) -> DataFrame:
-    """The value at given 1-based ranks of each group's sorted values.
-
-    ``values`` holds ``keys..., v``; ``ranks`` holds group values with
-    ``bounds, k1, k2``. Rows are bucketed by the bounds; bucket counts
-    locate the bucket of each rank, and only the distinct values of those
-    buckets are ranked.
-    """
-    keys = list(keys)
-    data = ranks.attach(values, ["bounds"]).select(
-        *keys, "v", _bucket_index(F.col("bounds"), F.col("v"), MEDIAN_BUCKETS).alias("bucket"))
-    counts = data.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = ranks.attach(counts, ["k1", "k2"]).withColumn(
-        "before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    targets = (counts.select(*keys, "bucket", "before", "c", F.explode(F.array(
-        F.struct(F.lit(1).alias("which"), F.col("k1").alias("k")),
-        F.struct(F.lit(2).alias("which"), F.col("k2").alias("k")))).alias("t"))
-        .where((F.col("before") < F.col("t.k")) & (F.col("t.k") <= F.col("before") + F.col("c")))
-        .select(*keys, "t.which", "bucket", (F.col("t.k") - F.col("before")).alias("r")))
-    per_value = (data.join(targets.select(*keys, "bucket").distinct(), keys + ["bucket"], "left_semi")
-                 .groupBy(*keys, "bucket", "v").agg(F.count(F.lit(1)).alias("c")))
-    w2 = Window.partitionBy(*keys, "bucket").orderBy("v")
-    per_value = per_value.withColumn("upto", F.sum("c").over(w2))
-    return (targets.join(per_value, keys + ["bucket"])
-            .where((F.col("upto") - F.col("c") < F.col("r")) & (F.col("r") <= F.col("upto")))
-            .select(*keys, "which", "v"))
-
-
 def min_max_median(df: DataFrame, value: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """``by..., minimum, maximum, median``; the median is exact.
 
     For an even count the median is the mean of the two middle values.
+
+    Two passes over the values. The first builds an approximate quantile
+    summary per group: bucket bounds, and the values at the
+    ``0.5 -+ MEDIAN_MARGIN`` quantiles. The summary's rank error (1 /
+    ``MEDIAN_SUMMARY_ACCURACY`` of the count) is far below the margin, so the
+    two middle values lie in the buckets between those two values. The
+    second pass counts rows per bucket and, for those candidate buckets
+    only, per distinct value; exact bucket counts then locate the middle
+    ranks, and only candidate values are ranked. Groups of up to
+    ``MEDIAN_SMALL_GROUP`` values keep all their values as candidates. No
+    group's values are ever gathered in one task.
     """
     keys = list(by)
     d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
     probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
+    probs += [0.5 - MEDIAN_MARGIN, 0.5 + MEDIAN_MARGIN]
+    nb = MEDIAN_BUCKETS - 1
     stats = (d.groupBy(*keys)
              .agg(F.count("v").alias("n"), F.min("v").alias("minimum"), F.max("v").alias("maximum"),
-                  F.percentile_approx("v", probs, MEDIAN_SUMMARY_ACCURACY).alias("bounds"))
+                  F.percentile_approx("v", probs, MEDIAN_SUMMARY_ACCURACY).alias("q"))
              .where(F.col("n") > 0)
-             .withColumn("k1", F.floor((F.col("n") + 1) / 2).cast("bigint"))
-             .withColumn("k2", (F.floor(F.col("n") / 2) + 1).cast("bigint")))
+             .select(*keys, "n", "minimum", "maximum",
+                     F.slice("q", 1, nb).alias("bounds"),
+                     F.col("q")[nb].alias("low_value"), F.col("q")[nb + 1].alias("high_value"),
+                     F.floor((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
+                     (F.floor(F.col("n") / 2) + 1).cast("bigint").alias("k2")))
     group = GroupValues(stats, keys)
-    picked = exact_ranks(d, keys, group)
+    bucket = _bucket_index(F.col("bounds"), F.col("v"), MEDIAN_BUCKETS)
+    low = _bucket_index(F.col("bounds"), F.col("low_value"), MEDIAN_BUCKETS)
+    high = _bucket_index(F.col("bounds"), F.col("high_value"), MEDIAN_BUCKETS)
+    tagged = (group.attach(d, ["bounds", "low_value", "high_value", "n"])
+              .select(*keys, "v", "n", bucket.alias("bucket"), low.alias("low"), high.alias("high")))
+    candidate = ((F.col("n") <= MEDIAN_SMALL_GROUP)
+                 | ((F.col("bucket") >= F.col("low")) & (F.col("bucket") <= F.col("high"))))
+    counted = (tagged.groupBy(*keys, "bucket", F.when(candidate, F.col("v")).alias("cv"))
+               .agg(F.count(F.lit(1)).alias("c")))
+
+    per_bucket = counted.groupBy(*keys, "bucket").agg(F.sum("c").alias("c"))
+    w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = group.attach(per_bucket, ["k1", "k2"]).withColumn(
+        "before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    targets = (per_bucket.select(*keys, "bucket", "before", "c", F.explode(F.array(
+        F.struct(F.lit(1).alias("which"), F.col("k1").alias("k")),
+        F.struct(F.lit(2).alias("which"), F.col("k2").alias("k")))).alias("t"))
+        .where((F.col("before") < F.col("t.k")) & (F.col("t.k") <= F.col("before") + F.col("c")))
+        .select(*keys, "t.which", "bucket", (F.col("t.k") - F.col("before")).alias("r")))
+    values = (counted.where(F.col("cv").isNotNull())
+              .join(targets.select(*keys, "bucket").distinct(), keys + ["bucket"], "left_semi"))
+    w2 = Window.partitionBy(*keys, "bucket").orderBy("cv")
+    values = values.withColumn("upto", F.sum("c").over(w2))
+    picked = (targets.join(values, keys + ["bucket"])
+              .where((F.col("upto") - F.col("c") < F.col("r")) & (F.col("r") <= F.col("upto")))
+              .select(*keys, "which", F.col("cv").alias("v")))
     middle = (picked.groupBy(*keys)
               .agg(F.max(F.when(F.col("which") == 1, F.col("v"))).alias("low"),
                    F.max(F.when(F.col("which") == 2, F.col("v"))).alias("high"))

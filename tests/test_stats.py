@@ -106,3 +106,19 @@ def test_approx_quantiles_stay_within_rank_error(spark):
         below = sum(1 for v in xs if v < x)
         upto = sum(1 for v in xs if v <= x)
         assert below <= q * n + 0.01 * n and upto >= q * n - 0.01 * n
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_exact_median_from_the_margin_buckets(spark, monkeypatch, seed):
+    # groups above the small-group size rank only the values near the middle
+    monkeypatch.setattr(stats, "MEDIAN_SMALL_GROUP", 10)
+    rng = random.Random(seed)
+    rows = [("spread", float(rng.randint(-10**6, 10**6))) for _ in range(20001)]
+    rows += [("hot", 7.0)] * 8000 + [("hot", float(rng.randint(0, 50))) for _ in range(12000)]
+    rows += [("halves", float(rng.randint(0, 3)) / 2) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "batch string, value double")
+    got = {r.batch: r.median for r in stats.min_max_median(df, by=["batch"]).collect()}
+    for b in ("spread", "hot", "halves"):
+        assert got[b] == statistics.median([v for k, v in rows if k == b])
+    overall = stats.min_max_median(df).first().median
+    assert overall == statistics.median([v for _, v in rows])
