@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 MEDIAN_BUCKETS = 1024
 MEDIAN_SUMMARY_ACCURACY = 10_000
 MEDIAN_MARGIN = 0.005
-MEDIAN_SMALL_GROUP = 100_000
+MEDIAN_SMALL_GROUP = 2_000
 QUANTILE_ACCURACY = 1_000
 
 
@@ -117,13 +117,13 @@ def min_max_median(df: DataFrame, value: str = "value", by: Sequence[str] = ())
                      F.slice("q", 1, nb).alias("bounds"),
                      F.col("q")[nb].alias("low_value"), F.col("q")[nb + 1].alias("high_value"),
                      F.floor((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
-                     (F.floor(F.col("n") / 2) + 1).cast("bigint").alias("k2")))
+                     (F.floor(F.col("n") / 2) + 1).cast("bigint").alias("k2"))
+             .withColumn("low", _bucket_index(F.col("bounds"), F.col("low_value"), MEDIAN_BUCKETS))
+             .withColumn("high", _bucket_index(F.col("bounds"), F.col("high_value"), MEDIAN_BUCKETS)))
     group = GroupValues(stats, keys)
     bucket = _bucket_index(F.col("bounds"), F.col("v"), MEDIAN_BUCKETS)
-    low = _bucket_index(F.col("bounds"), F.col("low_value"), MEDIAN_BUCKETS)
-    high = _bucket_index(F.col("bounds"), F.col("high_value"), MEDIAN_BUCKETS)
-    tagged = (group.attach(d, ["bounds", "low_value", "high_value", "n"])
-              .select(*keys, "v", "n", bucket.alias("bucket"), low.alias("low"), high.alias("high")))
+    tagged = (group.attach(d, ["bounds", "low", "high", "n"])
+              .select(*keys, "v", "n", bucket.alias("bucket"), "low", "high"))
     candidate = ((F.col("n") <= MEDIAN_SMALL_GROUP)
                  | ((F.col("bucket") >= F.col("low")) & (F.col("bucket") <= F.col("high"))))
     counted = (tagged.groupBy(*keys, "bucket", F.when(candidate, F.col("v")).alias("cv"))
