@@ -131,6 +131,12 @@ def unresolved_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.unresolved_places(posts(spark, tables_dir), gazetteer_resolution(spark, tables_dir))
 
 
+def feed_posts_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, located posts and posts on the tag per day of delivery and language."""
+    return FD.posts_by_language(_texts(spark, tables_dir), gazetteer_resolution(spark, tables_dir),
+                                HASHTAG)
+
+
 def top_unscored_words(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     return FD.top_unscored_words(_texts(spark, tables_dir), read_table(spark, tables_dir, "lexicon"),
                                  read_table(spark, tables_dir, "word_lists"), k)
@@ -309,3 +315,10 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY count(*) DESC, w) AS rank, w A
                       count(*) AS occurrences
                FROM words WHERE w <> '' AND w NOT IN (SELECT word FROM known WHERE word IS NOT NULL)
                GROUP BY w) WHERE rank <= 50""")
+FEED_POSTS_BY_LANGUAGE_SQL = _q("""
+SELECT CAST(p.received_at AS DATE) AS day, p.lang, count(*) AS posts,
+       count(*) FILTER (WHERE r.place_key IS NOT NULL AND lower(trim(p.place)) <> '') AS located,
+       count(*) FILTER (WHERE contains(t.processed, '#transitnow')) AS on_topic
+FROM posts p JOIN texts t ON t.post_id = p.post_id
+LEFT JOIN resolved r ON r.place_key = lower(trim(p.place))
+GROUP BY 1, 2""")
