@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import graph as G
 from plexus.sources import friends as src
-from plexus.sources.tables import read_raw, read_table
+from plexus.sources.tables import read_raw
 
 TOP_PAIRS = 10
 TOP_FRIENDS = 3

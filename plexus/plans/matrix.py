@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plexus.operators import matrix as M
 from plexus.sources import matrix as src
-from plexus.sources.tables import read_raw, read_table
+from plexus.sources.tables import read_raw
 
 
 def matrix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

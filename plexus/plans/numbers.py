@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plexus.operators import stats
 from plexus.session import work_path
 from plexus.sources import numbers as src
-from plexus.sources.tables import read_raw, read_table
+from plexus.sources.tables import read_raw
 
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

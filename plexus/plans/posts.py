@@ -8,7 +8,6 @@ delivery and the keep/score decisions depend only on the post itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plexus.functions import text as _T
 from plexus.operators import feed as FD
