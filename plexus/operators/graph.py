@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plexus.session import cut_lineage
+from plexus.operators import components
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -201,38 +201,12 @@ def mutual_count_distribution(counts: DataFrame) -> DataFrame:
             .select(F.col("mutual_count").cast("bigint"), F.col("friendships").cast("bigint")))
 
 
-def connected_components(fr: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """``user_id, component, size``: component = smallest id in code-point order.
-
-    Minimum-label propagation with pointer jumping: each round every user
-    takes the smallest label among itself and its friends, then the label of
-    its label. Rounds are bounded by the graph's diameter and shrink with
-    the jumps. Each round is checkpointed to the shared folder together with
-    a flag telling whether the user's label moved, so the stop test is a
-    scan of the checkpoint, plans stay short and a lost executor recomputes
-    one round at most.
-    """
-    links = both_directions(fr).select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
-    labels = cut_lineage(links.select(F.col("src").alias("user_id")).distinct()
-                         .withColumn("label", F.col("user_id")))
-    for _ in range(max_iterations):
-        neighbour = (links.join(labels.withColumnRenamed("user_id", "dst"), "dst")
-                     .select(F.col("src").alias("user_id"), "label", F.lit(None).cast("string").alias("old")))
-        own = labels.select("user_id", "label", F.col("label").alias("old"))
-        proposed = (own.unionByName(neighbour).groupBy("user_id")
-                    .agg(F.min("label").alias("label"), F.max("old").alias("old")))
-        target = proposed.select(F.col("user_id").alias("label"), F.col("label").alias("jump"))
-        jumped = (proposed.join(target, "label", "left")
-                  .select("user_id", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"))
-        rounds = cut_lineage(jumped.withColumn("moved", F.col("label") != F.col("old")))
-        labels = rounds.select("user_id", "label")
-        if rounds.where("moved").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("user_id", F.col("label").alias("component"),
+def connected_components(fr: DataFrame) -> DataFrame:
+    """``user_id, component, size``: component = smallest id in code-point order."""
+    labels = components.connected_components(fr.select("user_a", "user_b"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (labels.join(sizes, "component")
+            .select(F.col("node").alias("user_id"), "component",
                     F.col("size").cast("bigint").alias("size")))
 
 
