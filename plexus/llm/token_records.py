@@ -33,7 +33,7 @@ from plexus.llm.token_ids import ID_TYPE, encoder
 HEAD, CHECK, DOCUMENT = "<QI", "<I", "<?qB"
 HEAD_BYTES, DOCUMENT_BYTES = struct.calcsize(HEAD), struct.calcsize(DOCUMENT)
 FRAME_BYTES = HEAD_BYTES + struct.calcsize(CHECK) + 1
-RECORDS_PER_FILE = 4096
+RECORDS_PER_FILE = 2048
 
 
 def masked(data: bytes) -> int:
