@@ -49,10 +49,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, index = work_path(spark, "token-records"), work_path(spark, "token-index")
     token_records.write_tokens(read(spark, tables_dir, "documents", "doc_id", "text"), folder, tokenizer_path())
     token_records.write_index(spark, folder, index)
-    tokens = token_records.read_tokens(token_records.record_files(spark, folder)).select(
-        "file", "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
-    return token_records.with_corpus_start(tokens, spark.read.parquet(index)).drop("file")
+    return (token_records.with_corpus_start(spark.read.parquet(index))
+            .select("doc_id", "start", "n_tokens", "ids_crc32"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

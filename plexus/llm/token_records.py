@@ -95,44 +95,41 @@ def record_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_tokens(files: DataFrame) -> DataFrame:
-    """``file, position, doc_id, start, ids`` of every record.
+    """``file, position, n_bytes, doc_id, start, ids`` of every record.
 
-    ``position`` is the record's first byte in its file, ``start`` the number
-    of ids before it there, and ``ids`` are little-endian unsigned 32-bit.
+    ``position`` is the record's first byte in its file, ``n_bytes`` its length
+    with the frame, ``start`` the number of ids before it in the file, and
+    ``ids`` are little-endian unsigned 32-bit.
     """
     def make():
         def parse(files: dict) -> dict:
-            out = {"file": [], "position": [], "doc_id": [], "start": [], "ids": []}
+            out = {"file": [], "position": [], "n_bytes": [], "doc_id": [], "start": [], "ids": []}
             for file, content in zip(files["file"], files["content"]):
                 start = 0
                 for at, payload in records(content):
                     has_id, doc_id, width = struct.unpack_from(DOCUMENT, payload)
                     ids = np.frombuffer(payload, f"<u{width}", offset=DOCUMENT_BYTES)
-                    for name, value in zip(out, (file, at, doc_id if has_id else None, start,
-                                                 ids.astype(ID_TYPE).tobytes())):
+                    for name, value in zip(out, (file, at, len(payload) + FRAME_BYTES, doc_id if has_id else None,
+                                                 start, ids.astype(ID_TYPE).tobytes())):
                         out[name].append(value)
                     start += len(ids)
             return out
         return parse
 
-    return map_rows(files, "file STRUCT<part: INT, chunk: INT>, position BIGINT, doc_id BIGINT, "
-                           "start BIGINT, ids BINARY", make, rows=1)
+    return map_rows(files, "file STRUCT<part: INT, chunk: INT>, position BIGINT, n_bytes BIGINT, "
+                           "doc_id BIGINT, start BIGINT, ids BINARY", make, rows=1)
 
 
 def write_index(spark: SparkSession, folder: str, index_folder: str) -> None:
-    """Write ``file, position, n_bytes, n_tokens`` of every record as a table.
+    """Read all records once, and write where each lies and what it holds.
 
-    ``position`` and ``n_bytes`` cut the record, frame included, from its file.
+    The table has ``file, position, n_bytes``, which cut a record from its file,
+    and ``doc_id, start, n_tokens, ids_crc32`` of the ids read.
     """
-    def make():
-        def locate(files: dict) -> dict:
-            found = [(f, at, len(p) + FRAME_BYTES, (len(p) - DOCUMENT_BYTES) // p[DOCUMENT_BYTES - 1])
-                     for f, content in zip(files["file"], files["content"]) for at, p in records(content)]
-            return dict(zip(("file", "position", "n_bytes", "n_tokens"), map(list, zip(*found)) if found else [[]] * 4))
-        return locate
-
-    map_rows(record_files(spark, folder), "file STRUCT<part: INT, chunk: INT>, position BIGINT, n_bytes BIGINT, "
-                                          "n_tokens BIGINT", make, rows=1).write.parquet(index_folder)
+    (read_tokens(record_files(spark, folder))
+     .select("file", "position", "n_bytes", "doc_id", "start",
+             (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+     .write.parquet(index_folder))
 
 
 def read_shuffled(spark: SparkSession, folder: str, index_folder: str, seed: int) -> DataFrame:
@@ -141,18 +138,19 @@ def read_shuffled(spark: SparkSession, folder: str, index_folder: str, seed: int
     The index gives every record its place in the order; the records are then
     cut from their files and sorted by it.
     """
-    index = spark.read.parquet(index_folder).withColumn("place", F.xxhash64(F.lit(seed), "file", "position"))
+    index = (spark.read.parquet(index_folder)
+             .select("file", "position", "n_bytes", F.xxhash64(F.lit(seed), "file", "position").alias("place")))
     cut = (record_files(spark, folder).join(index, "file")
            .select("place", F.struct("file.part", F.lit(0).alias("chunk")).alias("file"),
                    F.expr("substring(content, int(position + 1), int(n_bytes))").alias("content")))
     return read_tokens(cut.orderBy("place", F.crc32("content"))).select("doc_id", "ids")
 
 
-def with_corpus_start(tokens: DataFrame, index: DataFrame) -> DataFrame:
-    """``tokens`` with ``start`` counted from the first file instead of their own.
+def with_corpus_start(index: DataFrame) -> DataFrame:
+    """``index`` with ``start`` counted from the first file instead of their own.
 
     Only one row a file meets in the running total.
     """
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     before = files.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("before"))
-    return tokens.join(before, "file").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return index.join(before, "file").withColumn("start", F.col("start") + F.col("before")).drop("before")

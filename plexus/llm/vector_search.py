@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plexus.llm.frames import map_rows
 
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 2048
 BLOCK_QUERIES = 512
 STEP = 16
 
@@ -103,7 +103,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
             return out
         return search
 
-    near = map_rows(held.join(asked, ["part", "size"]), "query_id BIGINT, vec_id BIGINT, score BIGINT", make, rows=1)
+    # Little data means much work here, so the meetings are spread over all tasks.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meetings = held.repartition(tasks, "part", "size").join(asked.repartition(tasks, "part", "size"), ["part", "size"])
+    near = map_rows(meetings, "query_id BIGINT, vec_id BIGINT, score BIGINT", make, rows=1)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
