@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from plexus.llm.frames import stored, unused
 
@@ -64,7 +64,7 @@ def statistics(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_statistics(t) for t in text], columns=STATISTICS, dtype="int64")
 
 
-def base_failed(rules: Column) -> Column:
+def base_failed(rules: Column | pd.DataFrame) -> Column | pd.Series:
     return ((rules["n_words"] < LEAST_WORDS)
             | (100 * rules["n_repeat_words"] > MOST_REPEATED_PERCENT * rules["n_words"]))
 
@@ -129,14 +129,25 @@ class Forests:
         self.columns = [[i] for i in range(rows.shape[1])] + [list(range(rows.shape[1]))]
         self.forests = [IsolationForest(rows[:, c], seed=seed) for c in self.columns]
 
-    def score(self) -> Callable[[Column], Column]:
-        """A function of the rule statistics that gives a score from each forest."""
-        @F.pandas_udf(ArrayType(DoubleType()))
-        def scores(rules: pd.DataFrame) -> pd.Series:
-            rows = features(rules)
-            return pd.Series(list(np.stack([f.scores(rows[:, c]) for f, c in zip(self.forests, self.columns)], axis=1)))
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """The anomaly scores of each row, a column for each forest."""
+        return np.stack([f.scores(rows[:, c]) for f, c in zip(self.forests, self.columns)], axis=1)
+
+
+def judge(forests: Forests, limits: list[float]) -> Callable[[Column], Column]:
+    """A function of the text that gives the rule statistics and the verdict on it."""
+    fields = [StructField(name, LongType()) for name in STATISTICS]
+    fields += [StructField("base_failed", BooleanType()), StructField("anomaly", ArrayType(DoubleType())),
+               StructField("kept", BooleanType())]
 
-        return scores
+    @F.pandas_udf(StructType(fields))
+    def verdict(text: pd.Series) -> pd.DataFrame:
+        rules = pd.DataFrame([text_statistics(t) for t in text], columns=STATISTICS, dtype="int64")
+        scores = forests.scores(features(rules))
+        failed = base_failed(rules)
+        return rules.assign(base_failed=failed, anomaly=list(scores), kept=~failed & (scores < np.array(limits)).all(axis=1))
+
+    return verdict
 
 
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 0, good_weight: float = GOOD_WEIGHT) -> tuple[Forests, list[float]]:
@@ -157,7 +168,12 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0, good_weight: float =
     sample = (judged.orderBy(F.xxhash64(F.lit(seed), "doc_id", "rules")).limit(TREES * TREE_ROWS)
               .select("rules.*").toPandas())
     forests = Forests(features(sample), seed)
-    scored = stored(judged.select((F.col("quality") > 0).cast("int").alias("good"), forests.score()("rules").alias("scores")),
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def scores(rules: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(forests.scores(features(rules))))
+
+    scored = stored(judged.select((F.col("quality") > 0).cast("int").alias("good"), scores("rules").alias("scores")),
                     "labelled-scores")
     limits = [math.inf] * len(forests.columns)
     shares, totals = np.zeros((len(limits), 2, SCORE_STEPS + 1)), None
@@ -186,23 +202,13 @@ def judged(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     same names. ``anomaly`` has a score from each forest. Every row is judged on
     its own, repeated or not; a null text has no words and fails.
     """
-    forests, limits = fit(docs, labels, seed)
     new = [*STATISTICS, "base_failed", "anomaly", "kept"]
     rest = [c for c in docs.columns if c.lower() not in new]
-    at = unused(docs, "rules")
-    rules = F.col(at)
-    unusual = reduce(or_, (F.col("anomaly")[i] >= limit for i, limit in enumerate(limits)))
-    return (docs.select(*rest, statistics("text").alias(at))
-            .withColumns({"base_failed": base_failed(rules), "anomaly": forests.score()(rules)})
-            .select(*rest, *(rules[c].alias(c) for c in STATISTICS), "base_failed", "anomaly",
-                    (~F.col("base_failed") & ~unusual).alias("kept")))
+    at = unused(docs, "verdict")
+    return (docs.select(*rest, judge(*fit(docs, labels, seed))("text").alias(at))
+            .select(*rest, *(F.col(at)[c].alias(c) for c in new)))
 
 
 def kept_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
-    forests, limits = fit(docs, labels, seed)
-    at = unused(docs, "rules")
-    scores = unused(docs, "scores")
-    usual = reduce(and_, (F.col(scores)[i] < limit for i, limit in enumerate(limits)))
-    return (docs.withColumn(at, statistics("text")).where(~base_failed(F.col(at)))
-            .withColumn(scores, forests.score()(at)).where(usual).select(*docs.columns))
+    return docs.where(judge(*fit(docs, labels, seed))("text")["kept"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plexus.llm import (language_model, line_dedup, packing, page_text, quality_rules, simhash, token_records,
                         varied_pieces, vector_search, web_archive)
-from plexus.llm.frames import read, text_key
+from plexus.llm.frames import read
 from plexus.llm.token_ids import tokenizer_path
 from plexus.session import work_path
 
@@ -75,7 +75,7 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     without an id are learned from.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    docs = read(spark, tables_dir, "documents", "doc_id", "text").withColumn("key", text_key())
+    docs = read(spark, tables_dir, "documents", "doc_id", "text")
     return (language_model.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 

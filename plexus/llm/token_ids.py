@@ -59,7 +59,8 @@ class Remembered(dict):
         if found is None:
             found = self.work(word)
         if 2 * len(self) >= self.most:
-            self.older = dict(self)
+            self.older.clear()
+            self.older.update(self)
             self.clear()
         self[word] = found
         return found
@@ -68,7 +69,7 @@ class Remembered(dict):
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

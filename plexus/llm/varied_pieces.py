@@ -42,7 +42,7 @@ def model_path(folder: str | None = None) -> str:
 class PieceModel:
     """Encodes and decodes with a SentencePiece BPE model's pieces and scores."""
 
-    def __init__(self, path: str, dropout: float, seed: int, most_words: int = 600_000):
+    def __init__(self, path: str, dropout: float, seed: int, most_words: int = 500_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
