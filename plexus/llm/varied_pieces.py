@@ -28,9 +28,10 @@ from plexus.llm.token_ids import Remembered
 MODEL_FILE = "piece_bpe_32k.model"
 VARIANTS = 4
 SPACE = "▁"
-#: No piece holds a line break, a space after another character, or anything
-#: but letters, digits and marks after a letter; a text is cut there at once.
-WORD = re.compile(r"\n| *[^\w \n]*[^\W\d_]+(?![\d_])| *[^ \n]+?(?:(?<=[^\W\d_])(?![\w])|(?=[ \n]|$))| +")
+#: No piece holds a line break, a space after another character, or a letter
+#: with punctuation after it, so a text can be cut there at once. The raised 2
+#: counts as no letter: one piece ends it with a full stop.
+WORD = re.compile(r"\n| *[^\w \n]*[^\W\d_²]++(?!\w)| *[^ \n]+?(?:(?<=[^\W\d_²])(?!\w)|(?=[ \n]|$))| +")
 MASK = (1 << 64) - 1
 
 
