@@ -165,7 +165,10 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0, good_weight: float =
     judged = stored(docs.select("doc_id", "text").join(known, "doc_id")
                     .select("doc_id", "quality", statistics("text").alias("rules"))
                     .where(~base_failed(F.col("rules"))), "labelled-statistics")
-    sample = (judged.orderBy(F.xxhash64(F.lit(seed), "doc_id", "rules")).limit(TREES * TREE_ROWS)
+    # A slice of the hashes keeps what tasks send for the sample from growing with them.
+    share = min(1.0, 2 * TREES * TREE_ROWS / max(judged.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000
+    sample = (judged.where(drawn).orderBy(F.xxhash64(F.lit(seed), "doc_id", "rules")).limit(TREES * TREE_ROWS)
               .select("rules.*").toPandas())
     forests = Forests(features(sample), seed)
 
