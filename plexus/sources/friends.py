@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``valid``, ``user_id`` and ``pieces`` (raw friend ids) to each line."""
-    body = F.regexp_replace(F.col(line_col), r"\t+$", "")
+    body = F.rtrim(F.col(line_col), F.lit("\t"))
     tabs = F.length(body) - F.length(F.replace(body, F.lit("\t"), F.lit("")))
     valid = F.coalesce(tabs == 1, F.lit(False))
     return (lines

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plexus.sources.files import is_dir, size_bytes
+from plexus.sources.files import is_dir
 
 # The raw input tables the jobs read, with the columns each job needs.
 FEED_SCHEMA = "feed_offset BIGINT, received_at TIMESTAMP, payload STRING"
@@ -20,35 +20,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a raw input table whose rows need CPU-heavy parsing.
-
-    A Parquet file splits only at row groups, so a small input written as
-    one row group scans as one task and leaves the other cores idle while
-    it parses. An input smaller than one split per core is spread
-    round-robin over the default parallelism; a large input already scans
-    as many tasks and is left as it is, so the extra shuffle never applies
-    at scale.
-    """
-    path = table_path(tables_dir, name)
-    df = spark.read.parquet(path)
-    return spread(df, size_bytes(spark, path))
-
-
-def spread(df: DataFrame, size_bytes: int | None = None) -> DataFrame:
-    """Round-robin a small ``df`` over the default parallelism.
-
-    Small means below one split (``spark.sql.files.maxPartitionBytes``) per
-    core when ``size_bytes`` is given, else fewer partitions than cores.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if size_bytes is not None:
-        split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728"))
-                    .rstrip("b").rstrip("B") or 134217728)
-        small = size_bytes < cores * split
-    else:
-        small = df.rdd.getNumPartitions() < cores
-    return df.repartition(cores) if small else df
+    """Read a raw input table, one row a line or message as received."""
+    return read_table(spark, tables_dir, name)
 
 
 def read_feed_stream(spark: SparkSession, tables_dir: str,
