@@ -162,9 +162,9 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0, good_weight: float =
     """
     known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    judged = stored(docs.select("doc_id", "text").join(known, "doc_id")
-                    .select("doc_id", "quality", statistics("text").alias("rules"))
-                    .where(~base_failed(F.col("rules"))), "labelled-statistics")
+    # Statistics come before the join, so that no text is shuffled.
+    judged = stored(docs.select("doc_id", statistics("text").alias("rules")).where(~base_failed(F.col("rules")))
+                    .join(known, "doc_id"), "labelled-statistics")
     # A slice of the hashes keeps what tasks send for the sample from growing with them.
     share = min(1.0, 2 * TREES * TREE_ROWS / max(judged.count(), 1))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000

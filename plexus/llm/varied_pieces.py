@@ -16,6 +16,7 @@ import functools
 import heapq
 import os
 import re
+from array import array
 
 import numpy as np
 import xxhash
@@ -43,7 +44,7 @@ def model_path(folder: str | None = None) -> str:
 class PieceModel:
     """Encodes and decodes with a SentencePiece BPE model's pieces and scores."""
 
-    def __init__(self, path: str, dropout: float, seed: int, most_words: int = 500_000):
+    def __init__(self, path: str, dropout: float, seed: int, most_words: int = 1_000_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -56,14 +57,16 @@ class PieceModel:
         self.bytes = {i: names[i].replace(SPACE, " ").encode() for i in plain}
         self.bytes |= {i: bytes([b]) for b, i in self.byte_id.items()}
         self.skip_below, self.seed = int(dropout * (1 << 64)), seed
-        self.known = [Remembered(lambda word, v=v: np.array(self.cut(word, v), "<i4").tobytes(), most_words // VARIANTS)
+        self.known = [Remembered(lambda word, v=v: array("i", self.cut(word, v)).tobytes(), most_words // VARIANTS)
                       for v in range(VARIANTS)]
 
     def cut(self, word: str, variant: int) -> list[int]:
         """Piece ids of one word. ``word`` holds spaces as such."""
         # A space becomes its mark; a mark in the text goes as bytes and merges with nothing.
-        parts: list[str | None] = [None if c == SPACE else SPACE if c == " " else c for c in word]
-        marks = {i for i, part in enumerate(parts) if part is None}
+        marks = {i for i, c in enumerate(word) if c == SPACE} if SPACE in word else ()
+        parts: list[str | None] = list(word.replace(" ", SPACE))
+        for i in marks:
+            parts[i] = None
         key = xxhash.xxh64_intdigest(word, self.seed * VARIANTS + variant & MASK)
         cost, skip_below, n = self.cost, self.skip_below, len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
