@@ -17,13 +17,12 @@ added as BIGINT units (the order of addition never matters) and turned into
 a double once, giving the nearest double to the exact sum.
 
 The context of rules 2 and 3 only needs the word lists, so it is computed
-with array functions on the word array. The lexicon lookup is either a map
-literal (small lexicons, no shuffle, works inside a stream) or a join.
+with array functions on the word array; the valences come from a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -70,48 +69,18 @@ def word_score(v_units: Column, push: Column, negated: Column) -> Column:
     return moved * F.when(negated, F.lit(NEGATED_UNITS)).otherwise(F.lit(FACTOR_UNITS))
 
 
-def word_contexts(words: Column, negators: Iterable[str], boosters: Iterable[str]) -> Column:
-    """Per word: the word, its booster push (1e-5 units) and its negation flag."""
+def word_contexts(words: Column, negators: Iterable[str], boosters: Iterable[str], row: Column) -> Column:
+    """Per word: the word, its booster push (1e-5 units), its negation flag, and ``row`` at the first."""
     neg, boost = sorted(set(negators)), sorted(set(boosters))
 
     def context(w: Column, i: Column) -> Column:
         push, negated = word_context(words, i + 1, neg, boost)
-        return F.struct(w.alias("word"), push.alias("push"), negated.alias("negated"))
+        return F.struct(w.alias("word"), push.alias("push"), negated.alias("negated"),
+                        F.when(i == 0, row).alias("row"))
 
     return F.transform(words, context)
 
 
-def lexicon_map(lexicon: Mapping[str, Decimal]) -> Column:
-    """A map literal token -> valence in 1e-5 units."""
-    keys = sorted(lexicon)
-    if not keys:
-        return F.create_map().cast("map<string,bigint>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]),
-        F.array(*[F.lit(int(Decimal(lexicon[k]) * VALENCE_UNITS)).cast("bigint") for k in keys]))
-
-
-def valence_sum_units(words: Column, lexicon: Mapping[str, Decimal], negators: Iterable[str],
-                      boosters: Iterable[str]) -> Column:
-    """Exact sum of the adjusted valences in 1e-7 units, with a map-literal lexicon."""
-    lex = lexicon_map(lexicon)
-    neg, boost = sorted(set(negators)), sorted(set(boosters))
-
-    tokens = sorted(lexicon)
-
-    def add(acc: Column, pos: Column) -> Column:
-        # Most words are not in the lexicon: a hash-set test skips the map
-        # lookup and the context for them.
-        word = F.element_at(words, pos)
-        push, negated = word_context(words, pos, neg, boost)
-        scored = word_score(lex[word], push, negated)
-        return acc + F.when(_member(word, tokens), scored).otherwise(F.lit(0).cast("bigint"))
-
-    positions = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
-    return F.when(F.size(words) > 0, F.aggregate(positions, F.lit(0).cast("bigint"), add)) \
-        .otherwise(F.lit(0).cast("bigint"))
-
-
 def compound(s_units: Column) -> Column:
     """Normalize the valence sum into [-1, 1], rounded half away from zero."""
     sd = s_units.cast("double") / F.lit(float(SUM_UNITS))

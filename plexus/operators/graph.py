@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plexus.operators import components
+from plexus.session import cut_lineage
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -210,6 +211,70 @@ def connected_components(fr: DataFrame) -> DataFrame:
                     F.col("size").cast("bigint").alias("size")))
 
 
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps: int = 5) -> DataFrame:
+    """``user_id, influence`` of every user who lists someone or is listed.
+
+    Users pass on the share ``damping`` of their influence, in equal parts to
+    those they list, or to everyone if they list nobody; the rest is spread over
+    all users. What is not passed along a listing goes to all users alike, so it
+    is one number. It is measured every few ``steps``, when the result is also
+    checkpointed, until no user moves by more than ``tolerance`` of the average.
+    """
+    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed"))
+    links = cut_lineage(edges.join(sizes, "user_id")
+                        .select("user_id", "friend_id", (F.lit(damping) / F.col("listed")).alias("part")))
+    users = links.select("user_id").union(links.select("friend_id")).distinct()
+    state = cut_lineage(users.select("user_id", F.lit(None).cast("double").alias("old"), F.lit(0.0).alias("passed")))
+    moved = F.col("passed") - F.col("old")
+    while True:
+        n, passed, least, most = state.agg(F.count(F.lit(1)), F.sum("passed"), F.min(moved), F.max(moved)).first()
+        share = (1 - (passed or 0.0)) / max(n, 1)
+        if not n or (most is not None and max(abs(least + share), abs(most + share)) * n <= tolerance):
+            return state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
+        current = start = state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
+        # Everyone stays in the table, and is compared with the last checkpoint.
+        kept = start.select("user_id", F.col("influence").alias("old"), F.lit(0.0).alias("passed"))
+        for _ in range(steps):
+            received = links.join(current, "user_id").select(
+                F.col("friend_id").alias("user_id"), F.lit(None).cast("double").alias("old"),
+                (F.col("part") * F.col("influence")).alias("passed"))
+            state = (kept.union(received).groupBy("user_id")
+                     .agg(F.max("old").alias("old"), F.sum("passed").alias("passed")))
+            current = state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
+        state = cut_lineage(state)
+
+
+def distances(fr: DataFrame, source: str, path: str) -> DataFrame:
+    """``user_id, distance``: friendships between ``source`` and everyone it reaches.
+
+    Every distance is one pass and one folder of the table in ``path``, which
+    must be new. Friends of the users at one distance are no nearer than one
+    step less, so a pass looks at the last two folders only.
+    """
+    spark = fr.sparkSession
+    links = cut_lineage(both_directions(fr))
+
+    def at(distance: int) -> DataFrame:
+        return spark.read.schema("user_id STRING").parquet(f"{path}/distance={distance}")
+
+    found = links.where(F.col("user_id") == source).select("user_id").distinct()
+    distance = 0
+    while True:
+        found.write.parquet(f"{path}/distance={distance}")
+        if not at(distance).limit(1).count():
+            return spark.read.schema("user_id STRING, distance BIGINT").parquet(path)
+        near = links.join(at(distance), "user_id").select(F.col("friend_id").alias("user_id")).distinct()
+        for known in range(max(distance - 1, 0), distance + 1):
+            near = near.join(at(known), "user_id", "left_anti")
+        found, distance = near, distance + 1
+
+
+def most_connected(fr: DataFrame) -> str | None:
+    """The user with the most friendships, the smallest id among equals."""
+    top = degrees(fr).orderBy(F.desc("degree"), "user_id").first()
+    return top.user_id if top else None
+
+
 HEAVY_DEGREE = 1000
 
 

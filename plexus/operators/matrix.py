@@ -6,19 +6,19 @@ are never checked. Cell (i, k) of A x B sums a.value * b.value over all
 pairs with a.col_id = b.row_id.
 
 Skew: an inner index j yields |A_j| x |B_j| products, all of them needed.
-Indices with more than ``hot_entries`` A entries are salted: their A
-entries are spread over ``salts`` buckets and their B row is copied to each
-bucket, so no single task multiplies a whole hot index. Partial aggregation
-then sums products per cell inside each task before the shuffle.
+The entries of A and of B at one index are each dealt into blocks of about
+``block`` entries, as many as their number asks for, and every pair of blocks
+is multiplied on its own. So no task multiplies a whole hot index, whichever
+operand makes it hot. Partial aggregation then sums products per cell inside
+each task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ENTRIES = 200_000
-SALTS = 32
+BLOCK = 1000
 
 
 def operands(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,31 +28,35 @@ def operands(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
             nonzero.where(F.col("tag") == "B").select("row_id", "col_id", "value"))
 
 
-def partial_products(entries: DataFrame, hot_entries: int = HOT_ENTRIES,
-                     salts: int = SALTS) -> DataFrame:
+def partial_products(entries: DataFrame, block: int = BLOCK) -> DataFrame:
     """``row_id, col_id, product``: one row per (A entry, B entry) on the inner index."""
     a, b = operands(entries)
-    hot = (a.groupBy(F.col("col_id").alias("inner")).agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > hot_entries).select("inner", F.lit(True).alias("hot")))
-    a = (a.join(hot, a.col_id == hot.inner, "left")
-         .select(F.col("row_id").alias("i"), F.col("col_id").alias("inner"),
-                 F.col("value").alias("a_value"),
-                 F.when(F.col("hot"), F.pmod(F.xxhash64("row_id", "col_id", "value"), F.lit(salts)))
-                 .otherwise(F.lit(0)).cast("int").alias("salt")))
-    b = (b.join(hot, b.row_id == hot.inner, "left")
-         .select(F.col("row_id").alias("inner"), F.col("col_id").alias("k"),
-                 F.col("value").alias("b_value"),
-                 F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                           .otherwise(F.array(F.lit(0)))).alias("salt")))
-    return (a.join(b, ["inner", "salt"])
+    a = a.select(F.col("col_id").alias("inner"), F.col("row_id").alias("i"), F.col("value").alias("a_value"))
+    b = b.select(F.col("row_id").alias("inner"), F.col("col_id").alias("k"), F.col("value").alias("b_value"))
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("inner").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+
+    split = blocks(a, "a_blocks").join(blocks(b, "b_blocks"), "inner")
+
+    def own(blocks: str, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.col(blocks)).cast("int")
+
+    def each(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    a = a.join(split, "inner").select("inner", "i", "a_value", own("a_blocks", "i").alias("a_block"),
+                                      each("b_blocks").alias("b_block"))
+    b = b.join(split, "inner").select("inner", "k", "b_value", own("b_blocks", "k").alias("b_block"),
+                                      each("a_blocks").alias("a_block"))
+    return (a.join(b, ["inner", "a_block", "b_block"])
             .select(F.col("i").alias("row_id"), F.col("k").alias("col_id"),
                     (F.col("a_value") * F.col("b_value")).alias("product")))
 
 
-def matrix_product(entries: DataFrame, hot_entries: int = HOT_ENTRIES,
-                   salts: int = SALTS) -> DataFrame:
+def matrix_product(entries: DataFrame, block: int = BLOCK) -> DataFrame:
     """``row_id, col_id, value``: every cell with at least one product, zero sums kept."""
-    return (partial_products(entries, hot_entries, salts)
+    return (partial_products(entries, block)
             .groupBy("row_id", "col_id").agg(F.sum("product").alias("value")))
 
 

@@ -74,34 +74,25 @@ def geocode(posts: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def score(df: DataFrame, lookups: Lookups, key: str = "post_id") -> DataFrame:
-    """Add ``compound`` and ``sentiment`` from ``processed``.
+    """Add ``compound`` and ``sentiment`` from ``processed``; ``key`` is unique in ``df``.
 
-    A lexicon within the map bound is looked up in a map literal: no
-    shuffle, and usable on a stream. A larger one is joined per word and the
-    valences summed per ``key``.
+    Every word meets the lexicon in a join, whatever the lexicon's size, and the
+    scores add up per ``key``. The row itself travels with its first word, so
+    its text is processed once and needs no join back; words without a valence
+    are dropped before the sum.
     """
-    # The words array and the sum are their own columns: the next step reads
-    # them many times and they are computed once.
-    df = df.withColumn("__words", S.split_words(F.col("processed")))
-    lex = lookups.lexicon_map()
-    if lex is not None:
-        s = S.valence_sum_units(F.col("__words"), lex, lookups.negators, lookups.boosters)
-        return (df.withColumn("__s", s)
-                .withColumn("compound", S.compound(F.col("__s")))
-                .withColumn("sentiment", S.label(F.col("compound")))
-                .drop("__words", "__s"))
-    contexts = S.word_contexts(F.col("__words"), lookups.negators, lookups.boosters)
-    words = df.select(key, F.explode(contexts).alias("c")).select(
-        key, F.col("c.word").alias("word"), "c.push", "c.negated")
-    lexicon = lookups.lexicon.select(F.col("token").alias("word"),
-                                     S.valence_units(F.col("valence")).alias("v"))
-    sums = (words.join(lexicon, "word", "left")
-            .groupBy(key).agg(F.sum(S.word_score(F.col("v"), F.col("push"),
-                                                 F.col("negated"))).alias("s")))
-    return (df.drop("__words").join(sums, key, "left")
-            .withColumn("__s", F.coalesce(F.col("s"), F.lit(0).cast("bigint")))
-            .withColumn("compound", S.compound(F.col("__s")))
-            .withColumn("sentiment", S.label(F.col("compound"))).drop("s", "__s"))
+    rest = [c for c in df.columns if c != key]
+    words = S.word_contexts(S.split_words(F.coalesce("processed", F.lit(""))),
+                            lookups.negators, lookups.boosters, F.struct(*rest))
+    lexicon = (lookups.lexicon.where(F.col("token").isNotNull())
+               .select(F.col("token").alias("word"), S.valence_units(F.col("valence")).alias("v")))
+    scored = (df.select(key, F.inline(words)).join(lexicon, "word", "left")
+              .where(F.col("row").isNotNull() | F.col("v").isNotNull())
+              .groupBy(key).agg(F.first("row", ignorenulls=True).alias("row"),
+                                F.sum(S.word_score(F.col("v"), F.col("push"), F.col("negated"))).alias("s"))
+              .withColumn("compound", S.compound(F.col("s"))))
+    return scored.select(*[key if c == key else F.col("row")[c].alias(c) for c in df.columns],
+                         "compound", S.label(F.col("compound")).alias("sentiment"))
 
 
 def kept_posts(posts: DataFrame, lookups: Lookups, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:

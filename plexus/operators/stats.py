@@ -12,14 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The exact median: bucket bounds and a margin around the middle come from an
-# approximate quantile summary, then only values near the middle are ranked.
-MEDIAN_BUCKETS = 1024
-MEDIAN_SUMMARY_ACCURACY = 10_000
-MEDIAN_MARGIN = 0.005
-MEDIAN_SMALL_GROUP = 2_000
-QUANTILE_ACCURACY = 1_000
+from plexus.session import cut_lineage
 
+QUANTILE_ACCURACY = 1_000
 
 
 class GroupValues:
@@ -72,86 +67,74 @@ def merge_moments(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by, F.col("n").cast("bigint"), "mean", "variance")
 
 
-def _bucket_index(bounds: Column, x: Column, size: int) -> Column:
-    """Number of ``bounds`` below ``x`` by binary search (bounds sorted)."""
-    steps = []
-    step = 1
-    while step < size:
-        step *= 2
-    while step >= 1:
-        steps.append(step)
-        step //= 2
-    n = F.size(bounds)
-    return F.aggregate(
-        F.array(*[F.lit(s) for s in steps]), F.lit(0),
-        lambda lo, s: F.when((lo + s <= n) & (F.try_element_at(bounds, lo + s) < x), lo + s)
-        .otherwise(lo))
+def running_counts(df: DataFrame, value: str = "value", by: Sequence[str] = (),
+                   count: str | None = None) -> DataFrame:
+    """``by..., v, n, upto, total, lowest, highest`` for every distinct value of a group.
 
+    ``n`` rows have the value ``v``, ``upto`` have it or a smaller one, and
+    ``total`` are in the group. ``count`` names a column that says how often a
+    row counts. Nulls are left out.
 
-def min_max_median(df: DataFrame, value: str = "value", by: Sequence[str] = ()) -> DataFrame:
+    Distinct values are counted before they are shuffled, then dealt by range.
+    Each range adds up on its own, from what the ranges before it hold, so a
+    group of any size is spread over many tasks and the input is read once.
+    """
+    keys = list(by)
+    times = F.count(F.lit(1)) if count is None else F.sum(count)
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v"))
+               .agg(times.alias("n")))
+    ranges = cut_lineage(counted.repartitionByRange(*keys, "v").withColumn("part", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row in front of each range, with what came before it and the group's figures.
+    heads = (ranges.groupBy(*keys, "part")
+             .agg(F.sum("n").alias("rows"), F.min("v").alias("low"), F.max("v").alias("high"))
+             .select(*keys, "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("n"),
+                     F.sum("rows").over(group).alias("total"), F.min("low").over(group).alias("lowest"),
+                     F.max("high").over(group).alias("highest")))
+    inside = Window.partitionBy(*keys, "part").orderBy(F.col("v").asc_nulls_first())
+    return (heads.unionByName(ranges, allowMissingColumns=True)
+            .select(*keys, "v", "n", F.sum("n").over(inside).alias("upto"),
+                    *[F.max(c).over(inside).alias(c) for c in ("total", "lowest", "highest")])
+            .where(F.col("v").isNotNull()))
+
+
+def min_max_median(df: DataFrame, value: str = "value", by: Sequence[str] = (),
+                   count: str | None = None) -> DataFrame:
     """``by..., minimum, maximum, median``; the median is exact.
 
     For an even count the median is the mean of the two middle values.
-
-    Two passes over the values. The first builds an approximate quantile
-    summary per group: bucket bounds, and the values at the
-    ``0.5 -+ MEDIAN_MARGIN`` quantiles. The summary's rank error (1 /
-    ``MEDIAN_SUMMARY_ACCURACY`` of the count) is far below the margin, so the
-    two middle values lie in the buckets between those two values. The
-    second pass counts rows per bucket and, for those candidate buckets
-    only, per distinct value; exact bucket counts then locate the middle
-    ranks, and only candidate values are ranked. Groups of up to
-    ``MEDIAN_SMALL_GROUP`` values keep all their values as candidates. No
-    group's values are ever gathered in one task.
+    ``count`` names a column that says how often a row counts.
     """
-    keys = list(by)
-    d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
-    probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
-    probs += [0.5 - MEDIAN_MARGIN, 0.5 + MEDIAN_MARGIN]
-    nb = MEDIAN_BUCKETS - 1
-    stats = (d.groupBy(*keys)
-             .agg(F.count("v").alias("n"), F.min("v").alias("minimum"), F.max("v").alias("maximum"),
-                  F.percentile_approx("v", probs, MEDIAN_SUMMARY_ACCURACY).alias("q"))
-             .where(F.col("n") > 0)
-             .select(*keys, "n", "minimum", "maximum",
-                     F.slice("q", 1, nb).alias("bounds"),
-                     F.col("q")[nb].alias("low_value"), F.col("q")[nb + 1].alias("high_value"),
-                     F.floor((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
-                     (F.floor(F.col("n") / 2) + 1).cast("bigint").alias("k2"))
-             .withColumn("low", _bucket_index(F.col("bounds"), F.col("low_value"), MEDIAN_BUCKETS))
-             .withColumn("high", _bucket_index(F.col("bounds"), F.col("high_value"), MEDIAN_BUCKETS)))
-    group = GroupValues(stats, keys)
-    bucket = _bucket_index(F.col("bounds"), F.col("v"), MEDIAN_BUCKETS)
-    tagged = (group.attach(d, ["bounds", "low", "high", "n"])
-              .select(*keys, "v", "n", bucket.alias("bucket"), "low", "high"))
-    candidate = ((F.col("n") <= MEDIAN_SMALL_GROUP)
-                 | ((F.col("bucket") >= F.col("low")) & (F.col("bucket") <= F.col("high"))))
-    counted = (tagged.groupBy(*keys, "bucket", F.when(candidate, F.col("v")).alias("cv"))
-               .agg(F.count(F.lit(1)).alias("c")))
-
-    per_bucket = counted.groupBy(*keys, "bucket").agg(F.sum("c").alias("c"))
-    w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = group.attach(per_bucket, ["k1", "k2"]).withColumn(
-        "before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    targets = (per_bucket.select(*keys, "bucket", "before", "c", F.explode(F.array(
-        F.struct(F.lit(1).alias("which"), F.col("k1").alias("k")),
-        F.struct(F.lit(2).alias("which"), F.col("k2").alias("k")))).alias("t"))
-        .where((F.col("before") < F.col("t.k")) & (F.col("t.k") <= F.col("before") + F.col("c")))
-        .select(*keys, "t.which", "bucket", (F.col("t.k") - F.col("before")).alias("r")))
-    values = (counted.where(F.col("cv").isNotNull())
-              .join(targets.select(*keys, "bucket").distinct(), keys + ["bucket"], "left_semi"))
-    w2 = Window.partitionBy(*keys, "bucket").orderBy("cv")
-    values = values.withColumn("upto", F.sum("c").over(w2))
-    picked = (targets.join(values, keys + ["bucket"])
-              .where((F.col("upto") - F.col("c") < F.col("r")) & (F.col("r") <= F.col("upto")))
-              .select(*keys, "which", F.col("cv").alias("v")))
-    middle = (picked.groupBy(*keys)
-              .agg(F.max(F.when(F.col("which") == 1, F.col("v"))).alias("low"),
-                   F.max(F.when(F.col("which") == 2, F.col("v"))).alias("high"))
-              .where(F.col("low").isNotNull()))
-    out = group.attach(middle, ["minimum", "maximum"])
-    return out.select(*keys, F.col("minimum").cast("double"), F.col("maximum").cast("double"),
-                      ((F.col("low") + F.col("high")) / 2).cast("double").alias("median"))
+    first, second = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = running_counts(df, value, by, count).where(
+        (F.col("upto") >= first) & (F.col("upto") - F.col("n") < second))
+    return (middle.groupBy(*by, "lowest", "highest").agg(((F.min("v") + F.max("v")) / 2).alias("median"))
+            .select(*by, F.col("lowest").cast("double").alias("minimum"),
+                    F.col("highest").cast("double").alias("maximum"), F.col("median").cast("double")))
+
+
+def group_drift(df: DataFrame, value: str = "value", by: str = "batch") -> DataFrame:
+    """``by, n, drift``: how differently each group's values are distributed from all others'.
+
+    ``drift`` is the largest difference between the share of the group's values
+    and the share of all other groups' values that are at most x, over all x
+    (the two-sample Kolmogorov-Smirnov statistic); null where there is no other
+    group. The difference peaks at one of the group's own values or right
+    before one, so only these are compared.
+    """
+    own = running_counts(df, value, [by])
+    every = running_counts(own, "v", count="n").select(
+        "v", F.col("n").alias("all_n"), F.col("upto").alias("all_upto"), F.col("total").alias("all_total"))
+
+    def gap(upto: Column, all_upto: Column) -> Column:
+        return F.abs(upto / F.col("total")
+                     - F.try_divide(all_upto - upto, F.col("all_total") - F.col("total")))
+
+    at = gap(F.col("upto"), F.col("all_upto"))
+    before = gap(F.col("upto") - F.col("n"), F.col("all_upto") - F.col("all_n"))
+    return (own.join(every, "v").groupBy(by)
+            .agg(F.max("total").cast("bigint").alias("n"), F.max(F.greatest(at, before)).alias("drift")))
 
 
 def approx_quantiles(df: DataFrame, value: str = "value", by: Sequence[str] = (),

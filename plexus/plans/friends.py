@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus.operators import graph as G
+from plexus.session import work_path
 from plexus.sources import friends as src
 from plexus.sources.tables import read_raw
 
@@ -104,6 +105,19 @@ def mutual_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     return G.mutual_count_distribution(mutual_friend_counts(spark, tables_dir))
 
 
+def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential each user is, by who lists them and how influential those are."""
+    return G.influence(listings(spark, tables_dir))
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """How many friendships away everyone is from ``source``, by default the most connected user."""
+    fr = G.friendships(listings(spark, tables_dir))
+    if source is None:
+        source = G.most_connected(fr) or ""
+    return G.distances(fr, source, work_path(spark, "distances"))
+
+
 # Equivalent SQL (DuckDB) over the input tables, stating what the jobs above
 # return by a different route: plain edge self-joins instead of probing.
 FRIEND_LISTINGS_CTE = r"""
@@ -211,3 +225,12 @@ shared AS (SELECT a.user_id AS u, b.user_id AS c, count(*) AS shared FROM both_d
            GROUP BY 1, 2)
 SELECT * FROM (SELECT u AS user_id, row_number() OVER (PARTITION BY u ORDER BY shared DESC, c) AS rank,
                       c AS candidate, shared FROM shared) WHERE rank <= 10"""
+
+DEGREES_OF_SEPARATION_SQL = "WITH RECURSIVE " + FRIEND_LISTINGS_CTE + """,
+source AS (SELECT user_id FROM both_dirs GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),
+near(user_id, distance) AS (
+    SELECT user_id, 0 FROM source
+    UNION
+    SELECT d.friend_id, n.distance + 1 FROM near n JOIN both_dirs d ON d.user_id = n.user_id
+    WHERE n.distance < 30)
+SELECT user_id, min(distance) AS distance FROM near GROUP BY user_id"""

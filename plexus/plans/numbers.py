@@ -66,6 +66,11 @@ def number_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct(F.col("value") + F.lit(0.0)).cast("bigint").alias("distinct_values"))
 
 
+def number_batch_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How differently each batch's numbers are distributed from all other batches'."""
+    return stats.group_drift(load_numbers(spark, tables_dir))
+
+
 # Equivalent SQL (DuckDB) over the input tables: the exact median comes from
 # DuckDB's own median, not from buckets.
 NUMBER_VALUES_CTE = r"""
@@ -104,3 +109,12 @@ SELECT batch, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid,
        count(*) FILTER (WHERE NOT valid) AS invalid,
        count(DISTINCT CASE WHEN valid THEN CAST(t AS DOUBLE) + 0.0 END) AS distinct_values
 FROM checked GROUP BY batch"""
+
+NUMBER_BATCH_DRIFT_SQL = "WITH " + NUMBER_VALUES_CTE + """,
+points AS (SELECT DISTINCT value AS x FROM vals),
+sizes AS (SELECT batch, count(*) AS n, (SELECT count(*) FROM vals) - count(*) AS others FROM vals GROUP BY batch),
+own AS (SELECT s.batch, p.x, s.n, s.others, count(v.value) AS upto
+        FROM sizes s CROSS JOIN points p LEFT JOIN vals v ON v.batch = s.batch AND v.value <= p.x
+        GROUP BY ALL)
+SELECT batch, n, max(abs(upto / n - (every - upto) / nullif(others, 0))) AS drift
+FROM (SELECT *, sum(upto) OVER (PARTITION BY x) AS every FROM own) GROUP BY batch, n"""

@@ -8,8 +8,10 @@ delivery and the keep/score decisions depend only on the post itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plexus.functions import text as _T
+from plexus.operators import accounts
 from plexus.operators import feed as FD
 from plexus.operators import posts as P
 from plexus.sources import feed as feed_source
@@ -68,6 +70,17 @@ def score_post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.score(texts, lookups).select("post_id", "processed", "compound", "sentiment")
 
 
+def mentioned_account_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account that posts mention: how many do, split by their sentiment."""
+    lookups = read_lookups(spark, tables_dir)
+    return accounts.mention_sentiment(P.score(P.with_text(posts(spark, tables_dir), lookups.stop_words), lookups))
+
+
+def account_posting_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much, how repetitively and how steadily each account posts."""
+    return accounts.posting_profile(posts(spark, tables_dir).withColumn("tweet", _T.normalize(F.col("text"))))
+
+
 def kept_posts(spark: SparkSession, tables_dir: str, hashtag: str = HASHTAG) -> DataFrame:
     """Located posts on the hashtag with their text, place and score."""
     return P.kept_posts(posts(spark, tables_dir), read_lookups(spark, tables_dir), hashtag)
@@ -321,3 +334,23 @@ SELECT CAST(p.received_at AS DATE) AS day, p.lang, count(*) AS posts,
 FROM posts p JOIN texts t ON t.post_id = p.post_id
 LEFT JOIN resolved r ON r.place_key = lower(trim(p.place))
 GROUP BY 1, 2""")
+MENTIONED_ACCOUNT_SENTIMENT_SQL = _q(r"""
+, mentions AS (SELECT DISTINCT l.post_id, l.sentiment,
+                      lower(unnest(regexp_extract_all(' ' || replace(t.tweet, '@', ' @@'),
+                                                      '[^A-Za-z0-9_] @@([A-Za-z0-9_]+)|^ +@@([A-Za-z0-9_]+)', 0))) AS found
+               FROM labelled l JOIN texts t ON t.post_id = l.post_id),
+named AS (SELECT DISTINCT post_id, sentiment, regexp_extract(found, '@@([a-z0-9_]+)', 1) AS account FROM mentions)
+SELECT account, count(*) AS posts, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
+FROM named GROUP BY account""")
+ACCOUNT_POSTING_PROFILE_SQL = _q("""
+, named AS (SELECT p.screen_name, p.created_at, t.tweet, p.post_id FROM posts p JOIN texts t ON t.post_id = p.post_id
+            WHERE p.screen_name IS NOT NULL),
+gaps AS (SELECT screen_name, epoch(created_at) - lag(epoch(created_at)) OVER (
+                    PARTITION BY screen_name ORDER BY created_at) AS gap
+         FROM named WHERE created_at IS NOT NULL),
+medians AS (SELECT screen_name, median(gap) AS median_gap FROM gaps GROUP BY screen_name)
+SELECT n.screen_name, count(*) AS posts, count(DISTINCT tweet) AS distinct_tweets,
+       count(DISTINCT date_trunc('hour', created_at)) AS active_hours, any_value(m.median_gap) AS median_gap
+FROM named n LEFT JOIN medians m ON m.screen_name = n.screen_name GROUP BY n.screen_name""")

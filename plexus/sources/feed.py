@@ -14,7 +14,7 @@ table or on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plexus.functions.columns import with_computed
@@ -53,7 +53,8 @@ def classify(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``kind`` and, for posts, the typed post fields.
 
     ``post_id`` is the post's ``id_str``; a post without one gets a stable
-    id derived from its payload, so redeliveries share it.
+    id derived from its payload, so redeliveries share it. ``revision`` counts
+    the edits of a post and is 0 where it is missing.
     """
     v = "__v"
     parsed = with_computed(feed, **{v: F.expr(f"try_parse_json({payload_col})")})
@@ -70,6 +71,9 @@ def classify(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
                         _string_at(v, "$.delete.status.id_str"))
     return (with_computed(parsed, kind=kind)
             .withColumn("post_id", F.when(post, F.coalesce(_string_at(v, "$.id_str"), derived_id)))
+            .withColumn("id_str", F.when(post, _string_at(v, "$.id_str")))
+            .withColumn("revision", F.when(post, F.coalesce(
+                F.expr(f"try_variant_get({v}, '$.revision', 'bigint')"), F.lit(0).cast("bigint"))))
             .withColumn("created_at", F.when(post, parse_created_at(_string_at(v, "$.created_at"))))
             .withColumn("screen_name", F.when(post, _string_at(v, "$.user.screen_name")))
             .withColumn("place", F.when(post, _string_at(v, "$.user.location")))
@@ -87,13 +91,12 @@ def post_deliveries(feed: DataFrame) -> DataFrame:
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per post_id: its delivery with the smallest feed_offset.
 
-    An aggregation, not a window: partial aggregation shrinks the data
-    before the shuffle and no post's deliveries need sorting.
+    Posts are sorted once, after the shuffle, and carry only the columns that
+    are read later.
     """
-    rest = [c for c in deliveries.columns if c != "post_id"]
-    first = F.min_by(F.struct(*rest), F.col("feed_offset"))
-    return (deliveries.groupBy("post_id").agg(first.alias("__first"))
-            .select("post_id", *[F.col("__first")[c].alias(c) for c in rest]))
+    order = Window.partitionBy("post_id").orderBy("feed_offset")
+    return (deliveries.withColumn("__delivery", F.row_number().over(order))
+            .where(F.col("__delivery") == 1).drop("__delivery"))
 
 
 def decode_posts(feed: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """The three small lookups of the post jobs: gazetteer, lexicon and word lists.
 
-The word lists and the lexicon are dimension tables of fixed, small size.
-They are brought to the driver only behind a row-count check, and turned
-into literal sets and maps that every task evaluates locally. A lexicon
-above the bound is scored by a join instead (see ``operators.posts``).
+The word lists hold closed classes of words (stop words, negators, boosters).
+They are brought to the driver only behind a row-count check, and turned into
+literal sets that every task evaluates locally. The gazetteer and the lexicon
+can have any size; they are joined.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,6 @@ STOP, NEGATOR, BOOSTER = "stop", "negator", "booster"
 
 # Largest word list turned into a literal hash set.
 MAX_WORD_LIST = 50_000
-# Largest lexicon looked up through a map literal; larger ones are joined.
-MAX_LEXICON_MAP = 2_000
 
 
 class LookupTooLarge(ValueError):
@@ -44,12 +41,6 @@ def word_list(word_lists: DataFrame, name: str) -> list[str]:
     return sorted(r.word for r in rows)
 
 
-def lexicon_entries(lexicon: DataFrame, limit: int = MAX_LEXICON_MAP) -> dict[str, Decimal]:
-    rows = bounded_rows(lexicon.where(F.col("token").isNotNull() & F.col("valence").isNotNull())
-                        .select("token", "valence"), limit, "lexicon")
-    return {r.token: Decimal(r.valence) for r in rows}
-
-
 @dataclass
 class Lookups:
     """The lookup tables of the post jobs, read once per job."""
@@ -83,19 +74,10 @@ class Lookups:
         return self._lists()[BOOSTER]
 
     def load(self) -> "Lookups":
-        """Read the word lists and the lexicon now (before a stream starts)."""
-        _ = (self.stop_words, self.negators, self.boosters, self.lexicon_map())
+        """Read the word lists now (before a stream starts)."""
+        self._lists()
         return self
 
-    def lexicon_map(self) -> dict[str, Decimal] | None:
-        """The lexicon as a dict when it is small enough, else None."""
-        if "lexicon" not in self._cache:
-            try:
-                self._cache["lexicon"] = lexicon_entries(self.lexicon)
-            except LookupTooLarge:
-                self._cache["lexicon"] = None
-        return self._cache["lexicon"]
-
 
 def read_lookups(spark: SparkSession, tables_dir: str) -> Lookups:
     return Lookups(gazetteer=read_table(spark, tables_dir, "gazetteer"),

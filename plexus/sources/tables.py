@@ -25,17 +25,17 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, tables_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open the post feed of ``tables_dir`` as a stream of its Parquet files.
+                     max_files_per_trigger: int | None = None, name: str = "post_feed") -> DataFrame:
+    """Open the feed table ``name`` of ``tables_dir`` as a stream of its Parquet files.
 
-    The feed may be one file ``post_feed.parquet`` or a folder of that name
+    The feed may be one file, such as ``post_feed.parquet``, or a folder of that name
     that producers keep adding files to; both are read with a fixed schema.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(tables_dir, "post_feed")
+    path = table_path(tables_dir, name)
     if is_dir(spark, path):
         return reader.parquet(path)
-    return (reader.option("pathGlobFilter", "post_feed.parquet")
+    return (reader.option("pathGlobFilter", f"{name}.parquet")
             .parquet(tables_dir.rstrip("/")))

@@ -172,3 +172,22 @@ def test_recommendations_match_brute_force(spark, seed, heavy):
     got = {(r.user_id, r.rank): (r.candidate, r.shared)
            for r in G.recommendations(G.friendships(edges), 10, heavy).collect()}
     assert got == _brute_recommendations(listed)
+
+
+def test_influence_solves_its_equation(spark):
+    # made-up listings: c lists nobody, d is listed by nobody
+    listed = {"a": ["b", "c"], "b": ["c"], "d": ["a", "b", "c"]}
+    edges = spark.createDataFrame([(u, f) for u in listed for f in listed[u]], "user_id STRING, friend_id STRING")
+    got = {r.user_id: r.influence for r in G.influence(edges).collect()}
+    assert sum(got.values()) == pytest.approx(1)
+    for user in "abcd":
+        parts = sum(got[u] / len(fs) for u, fs in listed.items() if user in fs) + got["c"] / 4
+        assert got[user] == pytest.approx(0.15 / 4 + 0.85 * parts, rel=1e-7)
+    assert G.influence(edges.limit(0)).count() == 0
+
+
+def test_distances_along_a_chain_and_from_a_stranger(spark, tmp_out):
+    chain = spark.createDataFrame([(f"u{i}", f"u{i + 1}") for i in range(5)] + [("x", "y")], "user_a STRING, user_b STRING")
+    got = {r.user_id: r.distance for r in G.distances(chain, "u1", f"{tmp_out}/near").collect()}
+    assert got == {"u0": 1, "u1": 0, "u2": 1, "u3": 2, "u4": 3, "u5": 4}
+    assert G.distances(chain, "nobody", f"{tmp_out}/none").count() == 0

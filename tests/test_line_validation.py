@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
+from pyspark.sql import functions as F
 
 from plexus.sources import friends, matrix, numbers, relay
-from plexus.streaming.keyed_sink import land_new_keys
+from plexus.streaming.keyed_sink import first_seen
 
 
 def test_a_number_ends_at_its_last_character(spark):
@@ -27,11 +27,12 @@ def test_relay_rejects_name_the_first_fault(spark):
                                          ("a\t1\t12,5\tb", "longitude")]
 
 
-@pytest.mark.parametrize("fmt", ["parquet", "json"])
-def test_a_key_lands_once_even_after_an_empty_batch_and_without_a_bucket(spark, tmp_out, fmt):
+def test_a_key_is_new_once_even_after_an_empty_batch_and_without_a_day(spark, tmp_out):
     schema = "post_id STRING, feed_offset BIGINT, day DATE"
-    path = f"{tmp_out}/landed"
-    for i, rows in enumerate([[], [("a", 3, None), ("a", 2, None)], [("a", 9, None), ("b", 10, None)]]):
-        land_new_keys(spark.createDataFrame(rows, schema), i, path, "post_id", "feed_offset", "day", fmt)
-    found = spark.read.format(fmt).load(path).select("post_id", "feed_offset").collect()
-    assert sorted(map(tuple, found)) == [("a", 2), ("b", 10)]
+    batches = [[], [("a", 3, None), ("a", 2, None)], [("a", 9, None), ("b", 10, None)]]
+    for _ in range(2):  # the second time as replays
+        found = []
+        for i, rows in enumerate(batches):
+            new = first_seen(spark.createDataFrame(rows, schema), i, f"{tmp_out}/seen", "post_id", "feed_offset", F.col("day"))
+            found.append([(r.post_id, r.feed_offset) for r in new.collect()])
+        assert found == [[], [("a", 2)], [("b", 10)]]

@@ -45,8 +45,8 @@ def test_line_checks(spark):
         src.matrix_entries(df, on_error="fail").collect()
 
 
-@pytest.mark.parametrize("hot_entries", [200_000, 3])
-def test_product_equals_numpy_with_and_without_salting(spark, hot_entries):
+@pytest.mark.parametrize("block", [1000, 3, 1])
+def test_product_equals_numpy_whatever_the_block(spark, block):
     rng = random.Random(11)
     a = np.zeros((12, 9))
     b = np.zeros((9, 7))
@@ -63,11 +63,20 @@ def test_product_equals_numpy_with_and_without_salting(spark, hot_entries):
         j, k, v = rng.randrange(9), rng.randrange(7), rng.randint(-3, 3)
         b[j, k] += v
         rows.append(f"B,{j},{k},{v}")
-    got = product(spark, rows, hot_entries=hot_entries, salts=4)
+    got = product(spark, rows, block=block)
     want = a @ b
     for (i, k), v in got.items():
         assert v == want[i, k]
     nonzero = {(i, k) for i in range(12) for k in range(7) if want[i, k] != 0}
     assert nonzero <= set(got)
-    partial = M.partial_products(src.matrix_entries(lines(spark, rows)), hot_entries, 4)
+    partial = M.partial_products(src.matrix_entries(lines(spark, rows)), block)
     assert partial.where("product = 0").count() == 0
+
+
+def test_an_index_hot_in_either_operand_is_spread(spark):
+    rows = [("A", i, 0, 1.0) for i in range(3)] + [("B", 0, k, 1.0) for k in range(4000)]
+    rows += [("A", i, 1, 1.0) for i in range(60)] + [("B", 1, k, 1.0) for k in range(60)]
+    entries = spark.createDataFrame(rows, "tag STRING, row_id BIGINT, col_id BIGINT, value DOUBLE")
+    products = M.partial_products(entries, block=20)
+    assert products.count() == 3 * 4000 + 60 * 60
+    assert products.distinct().count() == products.select("row_id", "col_id").distinct().count()

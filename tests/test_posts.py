@@ -54,13 +54,13 @@ def test_processed_text_and_scores(spark, lookups):
         assert got[str(i)] == (processed, compound, sentiment)
 
 
-def test_join_scorer_equals_map_scorer(spark, lookups):
+def test_a_large_lexicon_changes_no_score(spark, lookups):
     texts = P.with_text(posts(spark, [c[0] for c in TEXT_CASES]), lookups.stop_words)
-    by_map = {r.post_id: r.compound for r in P.score(texts, lookups).collect()}
-    lookups.load()
-    lookups._cache["lexicon"] = None  # force the join path
-    by_join = {r.post_id: r.compound for r in P.score(texts, lookups).collect()}
-    assert by_map == by_join
+    more = spark.range(10_000).select(F.concat(F.lit("unusedword"), "id").alias("token"),
+                                      F.lit(Decimal("1.5")).cast("decimal(6,3)").alias("valence"))
+    large = Lookups(lookups.gazetteer, lookups.lexicon.select("token", "valence").union(more), lookups.word_lists)
+    assert (sorted((r.post_id, r.compound) for r in P.score(texts, large).collect())
+            == sorted((r.post_id, r.compound) for r in P.score(texts, lookups).collect()))
 
 
 def test_worked_example_negation_reaches_both_words(spark, lookups):

@@ -109,9 +109,7 @@ def test_approx_quantiles_stay_within_rank_error(spark):
 
 
 @pytest.mark.parametrize("seed", [0, 1, 2])
-def test_exact_median_from_the_margin_buckets(spark, monkeypatch, seed):
-    # groups above the small-group size rank only the values near the middle
-    monkeypatch.setattr(stats, "MEDIAN_SMALL_GROUP", 10)
+def test_exact_median_of_groups_over_many_ranges(spark, seed):
     rng = random.Random(seed)
     rows = [("spread", float(rng.randint(-10**6, 10**6))) for _ in range(20001)]
     rows += [("hot", 7.0)] * 8000 + [("hot", float(rng.randint(0, 50))) for _ in range(12000)]
@@ -122,3 +120,24 @@ def test_exact_median_from_the_margin_buckets(spark, monkeypatch, seed):
         assert got[b] == statistics.median([v for k, v in rows if k == b])
     overall = stats.min_max_median(df).first().median
     assert overall == statistics.median([v for _, v in rows])
+
+
+def test_exact_median_for_every_group_size(spark):
+    rng = random.Random(5)
+    rows = [(str(size), float(rng.randint(-40, 40))) for size in range(1, 301) for _ in range(size)]
+    df = spark.createDataFrame(rows, "batch string, value double")
+    got = {r.batch: r.median for r in stats.min_max_median(df, by=["batch"]).collect()}
+    groups = {}
+    for batch, x in rows:
+        groups.setdefault(batch, []).append(x)
+    assert got == {batch: statistics.median(xs) for batch, xs in groups.items()}
+
+
+def test_drift_of_apart_equal_and_lone_groups(spark):
+    def drift(rows):
+        df = spark.createDataFrame(rows, "batch string, value double")
+        return {r.batch: (r.n, r.drift) for r in stats.group_drift(df).collect()}
+
+    assert drift([("a", 1.0), ("a", 2.0), ("b", 5.0)]) == {"a": (2, 1.0), "b": (1, 1.0)}
+    assert drift([("a", -0.0), ("b", 0.0), ("b", 0.0)]) == {"a": (1, 0.0), "b": (2, 0.0)}
+    assert drift([("a", 1.0)]) == {"a": (1, None)}
