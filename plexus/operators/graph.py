@@ -211,14 +211,14 @@ def connected_components(fr: DataFrame) -> DataFrame:
                     F.col("size").cast("bigint").alias("size")))
 
 
-def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps: int = 5) -> DataFrame:
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``user_id, influence`` of every user who lists someone or is listed.
 
     Users pass on the share ``damping`` of their influence, in equal parts to
     those they list, or to everyone if they list nobody; the rest is spread over
-    all users. What is not passed along a listing goes to all users alike, so it
-    is one number. It is measured every few ``steps``, when the result is also
-    checkpointed, until no user moves by more than ``tolerance`` of the average.
+    all users. Passes run until no user moves by more than ``tolerance`` of the
+    average influence. What is not passed along a listing goes to all users
+    alike, so it is one number a pass.
     """
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed"))
     links = cut_lineage(edges.join(sizes, "user_id")
@@ -229,19 +229,15 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     while True:
         n, passed, least, most = state.agg(F.count(F.lit(1)), F.sum("passed"), F.min(moved), F.max(moved)).first()
         share = (1 - (passed or 0.0)) / max(n, 1)
+        current = state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
         if not n or (most is not None and max(abs(least + share), abs(most + share)) * n <= tolerance):
-            return state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
-        current = start = state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
-        # Everyone stays in the table, and is compared with the last checkpoint.
-        kept = start.select("user_id", F.col("influence").alias("old"), F.lit(0.0).alias("passed"))
-        for _ in range(steps):
-            received = links.join(current, "user_id").select(
-                F.col("friend_id").alias("user_id"), F.lit(None).cast("double").alias("old"),
-                (F.col("part") * F.col("influence")).alias("passed"))
-            state = (kept.union(received).groupBy("user_id")
-                     .agg(F.max("old").alias("old"), F.sum("passed").alias("passed")))
-            current = state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
-        state = cut_lineage(state)
+            return current
+        received = links.join(current, "user_id").select(
+            F.col("friend_id").alias("user_id"), F.lit(None).cast("double").alias("old"),
+            (F.col("part") * F.col("influence")).alias("passed"))
+        kept = current.select("user_id", F.col("influence").alias("old"), F.lit(0.0).alias("passed"))
+        state = cut_lineage(kept.union(received).groupBy("user_id")
+                            .agg(F.max("old").alias("old"), F.sum("passed").alias("passed")))
 
 
 def distances(fr: DataFrame, source: str, path: str) -> DataFrame:
