@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import graph as G
 from plexus.session import work_path
+from plexus.sinks.reports import land_table
 from plexus.sources import friends as src
 from plexus.sources.tables import read_raw
 
@@ -23,8 +24,12 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One cleaned, merged friend set per user with at least one friend."""
-    return src.friend_sets(listings(spark, tables_dir))
+    """Land one cleaned, merged friend set per user with at least one friend.
+
+    The table and the rejected lines are written to the shared work folder.
+    """
+    lines = friend_lines(spark, tables_dir)
+    return land_table(src.friend_sets(src.friend_edges(lines)), src.line_rejects(lines), work_path(spark, "friend-sets"))
 
 
 def friend_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
-"""Command-line batch jobs: raw text in, a line report out.
+"""Command-line batch jobs: raw text in, a table or a line report out.
 
+    python -m plexus.plans.jobs load-friend-lists INPUT OUTPUT
+    python -m plexus.plans.jobs load-numbers INPUT OUTPUT
+    python -m plexus.plans.jobs load-matrix-entries INPUT OUTPUT
     python -m plexus.plans.jobs top-friend-pairs INPUT SCRATCH OUTPUT
     python -m plexus.plans.jobs mutual-friends INPUT OUTPUT USER1 USER2
     python -m plexus.plans.jobs mutual-friend-counts INPUT OUTPUT
@@ -13,14 +16,16 @@ INPUT is a folder or file of text lines, or a Parquet table (a path ending
 in ``.parquet``) with a ``line`` column (and ``batch`` for numbers). Invalid
 lines go to a quarantine folder: ``SCRATCH/rejects``, or ``OUTPUT.rejects``
 for jobs without a scratch folder. ``--on-error fail`` stops at the first
-invalid line instead. Reports are written to a new folder; the job fails if
-it exists. Any failure exits with status 1.
+invalid line instead. The load jobs write Parquet tables, the others line
+reports. All folders written must be new: if one exists, the job fails before
+it writes anything. Any failure exits with status 1.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +38,9 @@ from plexus.sinks.reports import write_quarantine, write_report
 from plexus.sources import friends as friend_src
 from plexus.sources import matrix as matrix_src
 from plexus.sources import numbers as number_src
+from plexus.sources.files import exists
+
+STAGED = "staged"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,73 +55,94 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def _friend_edges(spark: SparkSession, path: str, rejects: str) -> DataFrame:
-    lines = read_lines(spark, path)
-    write_quarantine(friend_src.line_rejects(lines), rejects)
-    return friend_src.friend_edges(lines)
+def quarantine_path(args: argparse.Namespace) -> str:
+    return f"{args.scratch}/rejects" if "scratch" in args else f"{args.output}.rejects"
+
+
+def check_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Raise FileExistsError if a folder that the job writes is there already."""
+    staged = [f"{args.scratch}/{STAGED}"] if "scratch" in args else []
+    for path in [args.output, quarantine_path(args), *staged]:
+        if exists(spark, path):
+            raise FileExistsError(path)
+
+
+def _parsed(spark: SparkSession, args: argparse.Namespace, source: Callable[..., DataFrame],
+            rejects: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``source`` makes of the valid lines; the others go to quarantine."""
+    lines = read_lines(spark, args.input)
+    if args.on_error == "drop":
+        path = quarantine_path(args)
+        print(f"{write_quarantine(rejects(lines), path)} invalid lines in {path}")
+    return source(lines, on_error=args.on_error)
+
+
+def _edges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _parsed(spark, args, friend_src.friend_edges, friend_src.line_rejects)
+
+
+def _values(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _parsed(spark, args, number_src.number_values, number_src.number_rejects)
+
+
+def _entries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _parsed(spark, args, matrix_src.matrix_entries, matrix_src.matrix_rejects)
+
+
+def load_friend_lists(spark, args) -> None:
+    friend_src.friend_sets(_edges(spark, args)).write.parquet(args.output)
+
+
+def load_numbers(spark, args) -> None:
+    _values(spark, args).write.parquet(args.output)
+
+
+def load_matrix_entries(spark, args) -> None:
+    _entries(spark, args).write.parquet(args.output)
 
 
 def top_friend_pairs(spark, args) -> None:
-    edges = _friend_edges(spark, args.input, f"{args.scratch}/rejects")
-    counts_path = f"{args.scratch}/mutual_counts"
-    G.mutual_counts(edges).write.mode("errorifexists").parquet(counts_path)
+    counts_path = f"{args.scratch}/{STAGED}"
+    G.mutual_counts(_edges(spark, args)).write.parquet(counts_path)
     top = G.top_pairs(spark.read.parquet(counts_path), args.k)
     write_report(top, args.output, "pair_counts", order_by=["rank"], single_file=True)
 
 
 def mutual_friends(spark, args) -> None:
-    edges = _friend_edges(spark, args.input, f"{args.output}.rejects")
-    write_report(G.mutual_friends(edges, args.user1, args.user2), args.output, "mutual_friends",
+    write_report(G.mutual_friends(_edges(spark, args), args.user1, args.user2), args.output, "mutual_friends",
                  single_file=True)
 
 
 def mutual_friend_counts(spark, args) -> None:
-    edges = _friend_edges(spark, args.input, f"{args.output}.rejects")
-    write_report(G.mutual_counts(edges), args.output, "pair_counts")
+    write_report(G.mutual_counts(_edges(spark, args)), args.output, "pair_counts")
 
 
 def mutual_friend_lists(spark, args) -> None:
-    edges = _friend_edges(spark, args.input, f"{args.output}.rejects")
-    write_report(G.mutual_lists(edges), args.output, "mutual_friends")
-
-
-def _numbers(spark, args) -> DataFrame:
-    lines = read_lines(spark, args.input)
-    if args.on_error == "drop":
-        write_quarantine(number_src.number_rejects(lines), f"{args.output}.rejects")
-    return number_src.number_values(lines, on_error=args.on_error)
+    write_report(G.mutual_lists(_edges(spark, args)), args.output, "mutual_friends")
 
 
 def mean_variance(spark, args) -> None:
-    write_report(stats.mean_variance(_numbers(spark, args)), args.output, "mean_variance",
-                 single_file=True)
+    write_report(stats.mean_variance(_values(spark, args)), args.output, "mean_variance", single_file=True)
 
 
 def min_max_median(spark, args) -> None:
-    write_report(stats.min_max_median(_numbers(spark, args)), args.output, "min_max_median",
-                 single_file=True)
-
-
-def _entries(spark, path: str, rejects: str, on_error: str) -> DataFrame:
-    lines = read_lines(spark, path)
-    if on_error == "drop":
-        write_quarantine(matrix_src.matrix_rejects(lines), rejects)
-    return matrix_src.matrix_entries(lines, on_error=on_error)
+    write_report(stats.min_max_median(_values(spark, args)), args.output, "min_max_median", single_file=True)
 
 
 def sparse_matrix_product(spark, args) -> None:
-    entries_path = f"{args.scratch}/entries"
-    (_entries(spark, args.input, f"{args.scratch}/rejects", args.on_error)
-     .write.mode("errorifexists").parquet(entries_path))
+    entries_path = f"{args.scratch}/{STAGED}"
+    _entries(spark, args).write.parquet(entries_path)
     write_report(M.matrix_product(spark.read.parquet(entries_path)), args.output, "matrix")
 
 
 def partial_products(spark, args) -> None:
-    entries = _entries(spark, args.input, f"{args.output}.rejects", args.on_error)
-    write_report(M.partial_products(entries), args.output, "partial_products")
+    write_report(M.partial_products(_entries(spark, args)), args.output, "partial_products")
 
 
 JOBS = {
+    "load-friend-lists": (load_friend_lists, ["input", "output"]),
+    "load-numbers": (load_numbers, ["input", "output"]),
+    "load-matrix-entries": (load_matrix_entries, ["input", "output"]),
     "top-friend-pairs": (top_friend_pairs, ["input", "scratch", "output"]),
     "mutual-friends": (mutual_friends, ["input", "output", "user1", "user2"]),
     "mutual-friend-counts": (mutual_friend_counts, ["input", "output"]),
@@ -143,6 +172,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = parser().parse_args(argv)
     try:
         session = spark or build_session(f"plexus-{args.job}", master=args.master)
+        check_new(session, args)
         JOBS[args.job][0](session, args)
     except Exception as exc:
         print(f"{args.job} failed: {type(exc).__name__}: {exc}", file=sys.stderr)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plexus.operators import matrix as M
+from plexus.session import work_path
+from plexus.sinks.reports import land_table
 from plexus.sources import matrix as src
 from plexus.sources.tables import read_raw
 
@@ -13,24 +15,31 @@ def matrix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "matrix_lines")
 
 
-def load_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed entry of every valid line."""
     return src.matrix_entries(matrix_lines(spark, tables_dir))
 
 
+def load_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the table of typed entries, and the invalid lines beside it, in the shared work folder."""
+    lines = matrix_lines(spark, tables_dir)
+    return land_table(src.matrix_entries(lines), src.matrix_rejects(lines), work_path(spark, "matrix-entries"))
+
+
 def matrix_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.matrix_rejects(matrix_lines(spark, tables_dir))
 
 
 def sparse_matrix_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.matrix_product(load_matrix_entries(spark, tables_dir))
+    return M.matrix_product(entries(spark, tables_dir))
 
 
 def partial_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.partial_products(load_matrix_entries(spark, tables_dir))
+    return M.partial_products(entries(spark, tables_dir))
 
 
 def matrix_operand_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.operand_stats(load_matrix_entries(spark, tables_dir))
+    return M.operand_stats(entries(spark, tables_dir))
 
 
 # Equivalent SQL (DuckDB) over the input tables.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import stats
 from plexus.session import work_path
+from plexus.sinks.reports import land_table
 from plexus.sources import numbers as src
 from plexus.sources.tables import read_raw
 
@@ -15,34 +16,40 @@ def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "number_lines")
 
 
-def load_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``batch, value`` for every valid line, repeats kept."""
     return src.number_values(number_lines(spark, tables_dir))
 
 
+def load_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the table of valid values, and the invalid lines beside it, in the shared work folder."""
+    lines = number_lines(spark, tables_dir)
+    return land_table(src.number_values(lines), src.number_rejects(lines), work_path(spark, "numbers"))
+
+
 def number_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.number_rejects(number_lines(spark, tables_dir))
 
 
 def number_mean_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.mean_variance(load_numbers(spark, tables_dir)).select("mean", "variance")
+    return stats.mean_variance(values(spark, tables_dir)).select("mean", "variance")
 
 
 def number_min_max_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.min_max_median(load_numbers(spark, tables_dir))
+    return stats.min_max_median(values(spark, tables_dir))
 
 
 def mean_variance_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.mean_variance(load_numbers(spark, tables_dir), by=["batch"])
+    return stats.mean_variance(values(spark, tables_dir), by=["batch"])
 
 
 def min_max_median_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.min_max_median(load_numbers(spark, tables_dir), by=["batch"])
+    return stats.min_max_median(values(spark, tables_dir), by=["batch"])
 
 
 def batch_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch ``batch, n, mean, variance`` summaries of the valid values."""
-    return stats.mean_variance(load_numbers(spark, tables_dir), by=["batch"])
+    return stats.mean_variance(values(spark, tables_dir), by=["batch"])
 
 
 def merge_moments(spark: SparkSession, tables_dir: str, summaries_path: str | None = None) -> DataFrame:
@@ -53,7 +60,7 @@ def merge_moments(spark: SparkSession, tables_dir: str, summaries_path: str | No
 
 
 def approx_quantiles_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.approx_quantiles(load_numbers(spark, tables_dir), by=["batch"])
+    return stats.approx_quantiles(values(spark, tables_dir), by=["batch"])
 
 
 def number_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +75,7 @@ def number_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def number_batch_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How differently each batch's numbers are distributed from all other batches'."""
-    return stats.group_drift(load_numbers(spark, tables_dir))
+    return stats.group_drift(values(spark, tables_dir))
 
 
 # Equivalent SQL (DuckDB) over the input tables: the exact median comes from

@@ -1,14 +1,17 @@
-"""Line reports of the batch jobs and quarantine folders for rejected input.
+"""Line reports, parsed tables and quarantine folders of the batch jobs.
 
-A report is written once to a new folder: writing fails if the folder
-exists, so a rerun never mixes two results.
+Each is written once to a new folder: writing fails if the folder exists, so
+a rerun never mixes two results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger(__name__)
 NO_MUTUAL_FRIENDS = "They have no mutual/common friends!"
 
 
@@ -73,6 +76,20 @@ def write_report(df: DataFrame, path: str, layout: str, order_by: list | None =
     lines.write.mode("errorifexists").text(path)
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected input rows, unchanged, to a quarantine folder."""
-    rejects.write.mode("append").parquet(path)
+def write_quarantine(rejects: DataFrame, path: str) -> int:
+    """Write rejected input rows, unchanged, to a new folder; returns their number."""
+    seen = Observation("rejects")
+    rejects.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return seen.get["rows"]
+
+
+def land_table(rows: DataFrame, rejects: DataFrame, folder: str) -> DataFrame:
+    """Write a parsed table to ``folder/rows`` and what it leaves out to ``folder/rejects``.
+
+    Reports the number of rejected lines in the log, and returns the table as
+    written.
+    """
+    rows.write.mode("errorifexists").parquet(f"{folder}/rows")
+    rejected = write_quarantine(rejects, f"{folder}/rejects")
+    LOG.info("%s: %d lines rejected", folder, rejected)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ON_ERROR = ("drop", "fail")
+
 
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``valid``, ``user_id`` and ``pieces`` (raw friend ids) to each line."""
@@ -30,14 +32,25 @@ def line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return check_lines(lines, line_col).where(~F.col("valid")).select(F.col(line_col).alias("line"))
 
 
-def friend_edges(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def friend_edges(lines: DataFrame, on_error: str = "drop", line_col: str = "line") -> DataFrame:
     """Distinct directed listings ``(user_id, friend_id)`` of the valid lines.
 
+    ``on_error="drop"`` leaves invalid lines out (see :func:`line_rejects`);
+    ``on_error="fail"`` stops the job at the first invalid line.
+
     Repeated lines, split lists and repeated ids collapse; empty ids and
     self-listings go. Deduplication shuffles by the pair, which no single
     user can skew.
     """
-    checked = check_lines(lines, line_col).where(F.col("valid"))
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    checked = check_lines(lines, line_col)
+    if on_error == "fail":
+        invalid = F.raise_error(F.concat(F.lit("invalid friend line: "), F.coalesce(F.col(line_col), F.lit("NULL"))))
+        checked = (checked.withColumn("user_id", F.when(F.col("valid"), F.col("user_id")).otherwise(invalid.cast("string")))
+                   .withColumn("pieces", F.coalesce("pieces", F.array(F.col("user_id")))))
+    else:
+        checked = checked.where(F.col("valid"))
     edges = checked.select("user_id", F.explode("pieces").alias("friend_id"))
     return (edges.where((F.col("friend_id") != "") & (F.col("friend_id") != F.col("user_id")))
             .dropDuplicates(["user_id", "friend_id"]))
