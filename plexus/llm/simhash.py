@@ -71,7 +71,8 @@ def close_pairs(prints: np.ndarray, cell: np.ndarray, bits: int) -> np.ndarray:
         apart = prints[left] ^ prints[left + shift]
         shared = (apart.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
         left, apart = left[shared >= 8 - bits], apart[shared >= 8 - bits]
-        left = left[np.bitwise_count(apart) <= bits]
+        # Unsigned, since the bits of a negative number would be its absolute value's.
+        left = left[np.bitwise_count(apart.view(np.uint64)) <= bits]
         while len(left := left[group[left] != group[left + shift]]):
             # Each group takes one smaller group it touches; the rest is looked at again.
             a, b = group[left], group[left + shift]
