@@ -6,8 +6,11 @@ probability, so that a model in training sees a word cut in varied ways. A
 keyed hash decides, not a random generator: the same seed gives the same pieces
 on any cluster, and after any lost task.
 
-A word has up to ``VARIANTS`` ways to be cut under one seed, and the document
-and the word's place in it choose among them; so the cuts can be remembered.
+The draws differ for every document, place in it and candidate, so a word can be
+cut in as many ways as its merges allow. Instead of one draw a candidate, one
+draw tells how many candidates are merged before the next is skipped, which has
+the same distribution. How a word is cut depends on these numbers alone, so the
+cut for each word and row of numbers can be remembered.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Iterable
+from operator import itemgetter
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +31,8 @@ from plexus.llm.frames import map_rows
 from plexus.llm.token_ids import Remembered
 
 MODEL_FILE = "piece_bpe_32k.model"
-VARIANTS = 4
+#: Longer words are cut anew each time; the others have fewer merges than a byte can count.
+REMEMBERED_LETTERS = 255
 SPACE = "▁"
 #: No piece holds a line break, a space after another character, or a letter
 #: with punctuation after it, so a text can be cut there at once. The raised 2
@@ -56,32 +61,50 @@ class PieceModel:
         self.byte_id = {int(names[i][3:5], 16): i for i in range(len(names)) if model.is_byte(i)}
         self.bytes = {i: names[i].replace(SPACE, " ").encode() for i in plain}
         self.bytes |= {i: bytes([b]) for b, i in self.byte_id.items()}
-        self.skip_below, self.seed = int(dropout * (1 << 64)), seed
-        self.known = [Remembered(lambda word, v=v: array("i", self.cut(word, v)).tobytes(), most_words // VARIANTS)
-                      for v in range(VARIANTS)]
-
-    def cut(self, word: str, variant: int) -> list[int]:
-        """Piece ids of one word. ``word`` holds spaces as such."""
+        self.dropout, self.seed, self.encode_plain = dropout, seed, model.encode
+        self.known = Remembered(self._cut_for, most_words)
+
+    def _cut_for(self, key: str | tuple) -> bytes:
+        """A byte for the merges after the last skip, then the piece ids.
+
+        ``key`` is the word, or the key with one skip less and the merges before that skip.
+        """
+        if isinstance(key, str) and key.isascii() and key[:1] == " " and key[1:].isalnum():
+            # The library puts the space before the word; each merge leaves one piece less.
+            ids = self.encode_plain(key[1:])
+            return bytes([len(key) - len(ids)]) + array("i", ids).tobytes()
+        merges = []
+        while isinstance(key, tuple):
+            key, before = key
+            merges.append(before)
+        ids, after = self.cut(key, reversed(merges))
+        return bytes([after]) + array("i", ids).tobytes()
+
+    def cut(self, word: str, merges: Iterable[int] = ()) -> tuple[list[int], int]:
+        """Piece ids of one word, and its merges after the last skip. ``word`` holds spaces as such.
+
+        ``merges`` has the number of candidates to merge before each one to skip.
+        """
         # A space becomes its mark; a mark in the text goes as bytes and merges with nothing.
         marks = {i for i, c in enumerate(word) if c == SPACE} if SPACE in word else ()
-        parts: list[str | None] = list(word.replace(" ", SPACE))
+        text = word.replace(SPACE, "\n").replace(" ", SPACE) if marks else word.replace(" ", SPACE)
+        parts: list[str | None] = list(text)
         for i in marks:
             parts[i] = None
-        key = xxhash.xxh64_intdigest(word, self.seed * VARIANTS + variant & MASK)
-        cost, skip_below, n = self.cost, self.skip_below, len(parts)
+        cost, n, merges, merged_since = self.cost, len(parts), iter(merges), 0
+        skip_after = next(merges, -1)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(cost[pair], i, pair) for i in range(n - 1)
-                  if parts[i] and parts[i + 1] and (pair := parts[i] + parts[i + 1]) in cost]
+        agenda = [(cost[pair], i, pair) for i in range(n - 1) if (pair := text[i:i + 2]) in cost]
         heapq.heapify(agenda)
         while agenda:
             _, left, merged = heapq.heappop(agenda)
             right = after[left]
             if not parts[left] or right >= n or parts[left] + parts[right] != merged:
                 continue
-            if skip_below:
-                draw = (key + left * 0x9E3779B97F4A7C15 + len(merged) * 0xC2B2AE3D27D4EB4F) & MASK
-                if ((draw ^ draw >> 32) * 0xD6E8FEB86659FD93 & MASK) < skip_below:
-                    continue
+            if merged_since == skip_after:
+                merged_since, skip_after = 0, next(merges, -1)
+                continue
+            merged_since += 1
             parts[left], parts[right] = merged, None
             end = after[left] = after[right]
             if end < n:
@@ -91,23 +114,52 @@ class PieceModel:
             start = before[left]
             if start >= 0 and parts[start] and (pair := parts[start] + merged) in cost:
                 heapq.heappush(agenda, (cost[pair], start, pair))
+        ids = [self.id.get(part) for part in parts if part]
+        if not marks and None not in ids:
+            return ids, merged_since
         ids = []
         for i, part in enumerate(parts):
             if part in self.id:
                 ids.append(self.id[part])
             elif part or i in marks:
                 ids.extend(map(self.byte_id.__getitem__, (part or SPACE).encode()))
-        return ids
+        return ids, merged_since
+
+    def merges_before_skip(self, draws: np.ndarray, skip: np.ndarray) -> np.ndarray:
+        """How many candidates are merged before a word's skip of that number; ``draws`` are the words' own."""
+        mixed = draws + skip.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB):
+            mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+        uniform = ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(12)).astype(float) + 0.5
+        with np.errstate(divide="ignore"):  # a dropout of 1 skips every candidate
+            return np.minimum(np.log(uniform / (1 << 52)) / np.log1p(-self.dropout), 1 << 40).astype(np.int64)
 
     def encode(self, text: str, document: int) -> np.ndarray:
         """Piece ids of a text; ``document`` varies the cuts."""
         if not text:
             return np.empty(0, np.int32)
         words = WORD.findall(" " + text)
-        draws = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(document & MASK)
-        draws = (draws ^ draws >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+        long = {i: word for i, word in enumerate(words) if len(word) > REMEMBERED_LETTERS}
+        for i in long:
+            words[i] = " "
         known = self.known
-        return np.frombuffer(b"".join([known[v][w] for v, w in zip((draws % np.uint64(VARIANTS)).tolist(), words)]), "<i4")
+        cuts = [known[w] for w in words]
+        draws = (np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                 + np.uint64((document ^ self.seed * 0xD6E8FEB86659FD93) & MASK))
+        at, latest, skips = np.arange(len(words) if self.dropout else 0), cuts, 0
+        while len(at):
+            merges = self.merges_before_skip(draws[at], np.array([skips]))
+            more = merges < np.frombuffer(bytes(map(itemgetter(0), latest)), np.uint8)
+            at, latest, skips = at[more], [], skips + 1
+            for i, before in zip(at.tolist(), merges[more].tolist()):
+                words[i] = key = words[i], before
+                cuts[i] = found = known[key]
+                latest.append(found)
+        for i, word in long.items():
+            # Each letter starts one candidate, and each merge two more at most.
+            merges = self.merges_before_skip(draws[i:i + 1], np.arange(3 * len(word))).tolist() if self.dropout else ()
+            cuts[i] = b" " + array("i", self.cut(word, merges)[0]).tobytes()
+        return np.frombuffer(b"".join([c[1:] for c in cuts]), "<i4")
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
