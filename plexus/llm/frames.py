@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,3 +64,29 @@ def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[[dict], Ite
 
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(run, schema)
+
+
+def matrices(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of the lists: the rows that have it, and their values as a matrix.
+
+    Neither the lists nor their values are null.
+    """
+    values, lengths = column.flatten().to_numpy(), column.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, values[starts[rows, None] + np.arange(length)]
+
+
+def join_counted(rows: DataFrame, groups: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` with the columns of their group in ``groups``, which has one row for each ``key``.
+
+    ``copies`` says how many rows a group has. Groups of more than a thousandth
+    of all rows are fewer than a thousand, so they are broadcast, and no task
+    gets all rows of a common key. The other groups meet their rows in a shuffle.
+    """
+    common = (groups.agg(F.sum(copies)).first()[0] or 0) // 1000
+    found = rows.join(F.broadcast(groups.where(F.col(copies) > common)), key, "left")
+    rest = found.where(F.col(copies).isNull()).select(*rows.columns)
+    return (found.where(F.col(copies).isNotNull())
+            .unionByName(rest.join(groups.where(F.col(copies) <= common), key)))

@@ -10,8 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm import (language_model, line_dedup, packing, page_text, quality_rules, simhash, token_records,
-                        varied_pieces, vector_search, web_archive)
+from plexus.llm import (clustering, decontamination, language_model, line_dedup, packing, page_text, quality_rules,
+                        simhash, token_records, varied_pieces, vector_search, web_archive, whitening)
 from plexus.llm.frames import read
 from plexus.llm.token_ids import tokenizer_path
 from plexus.session import work_path
@@ -95,3 +95,33 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "response.payload_bytes", "response.payload_digest",
                            F.col("response.kind").alias("record_type"),
                            F.col("metadata.fields")["refers-to-page-id"].cast("bigint").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of ten words that a benchmark item has too."""
+    found = decontamination.contaminated(read(spark, tables_dir, "documents", "doc_id", "text"),
+                                         read(spark, tables_dir, "benchmark", "item_id", "text"), window=10)
+    ids = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whole_steps(spark: SparkSession, tables_dir: str, steps: int, offset: int = 0) -> DataFrame:
+    """``vec_id, vector`` of the embeddings without null or non-finite values, in steps of 1/``steps``."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(steps * x.cast("double")) + offset)
+    return read(spark, tables_dir, "embeddings", "vec_id", "embedding").where(finite).select("vec_id", whole.alias("vector"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 8 strongest components of every vector, with unit variance, a row each."""
+    found = whitening.whiten(whole_steps(spark, tables_dir, 1024, 100_000), components=8)
+    return (found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained",
+                    "identity_error"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 values, out of 16."""
+    found = clustering.clusters(whole_steps(spark, tables_dir, 64), size=64, k=16, rounds=3, seed=1)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
