@@ -15,57 +15,93 @@ the task, however many items there are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plexus.llm.frames import map_rows, stored
-from plexus.llm.token_ids import Remembered
 
 SHINGLE_WORDS = 3
 #: Shingles are marked by the first bits of their hash.
 MARK_BITS = 24
 PART_BYTES = 1 << 22
-KEPT_WORDS = 200_000
+LONG_WORD = 64
+#: Masks for the first 0 to 8 of eight bytes.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 #: Bytes of words, with A-Z in lower case; all others become spaces.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def word_parts(text: str | None, reach: int) -> Iterator[tuple[int, list[bytes]]]:
+@dataclass(frozen=True)
+class Words:
+    """Words in a row: their text with single bytes between them, and where each one starts and stops."""
+
+    data: bytes
+    starts: np.ndarray
+    stops: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def __getitem__(self, own: slice) -> list[str]:
+        starts, stops = self.starts[own], self.stops[own]
+        return self.data[starts[0]:stops[-1]].decode().split() if len(starts) else []
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, from eight of its bytes at a time."""
+        found = (self.stops - self.starts).astype(np.uint64)
+        bytes_from = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
+        left, at = np.arange(len(self)), self.starts
+        for _ in range(LONG_WORD // 8):
+            rest = self.stops[left] - at
+            found[left] = mixed(found[left] ^ bytes_from[at] & FIRST_BYTES[np.minimum(rest, 8)])
+            left, at = left[rest > 8], at[rest > 8] + 8
+            if not len(left):
+                return found
+        for word in left:
+            found[word] = xxhash.xxh64_intdigest(self.data[self.starts[word]:self.stops[word]])
+        return found
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes with their bits spread over all places."""
+    hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_parts(text: str | None, reach: int = 0) -> Iterator[tuple[int, Words]]:
     """The words of a text, a few million bytes at a time.
 
     Yields the number of each part's first word, and its words. A part starts
     with the last ``reach`` words of the one before it.
     """
     data = (text or "").encode().translate(LETTERS)
-    at, first, words = 0, 0, []
-    while at < len(data):
-        stop = data.find(b" ", at + PART_BYTES)
-        stop = len(data) if stop < 0 else stop
-        shared = words[-reach:]
-        first += len(words) - len(shared)
-        words = shared + data[at:stop].split()
+    begin, first, done = 0, 0, 0
+    while begin < len(data):
+        stop = data.find(b" ", done + PART_BYTES)
+        done = len(data) if stop < 0 else stop
+        part = data[begin:done]
+        inside = np.frombuffer(b" " + part + b" ", np.uint8) != 32
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        words = Words(part, edges[::2], edges[1::2])
         yield first, words
-        at = stop
-
-
-def word_hasher() -> Callable[[list[bytes]], np.ndarray]:
-    """A function from words to 64-bit hashes that remembers frequent words."""
-    import xxhash
-
-    known = Remembered(xxhash.xxh64_intdigest, KEPT_WORDS)
-    return lambda words: np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        if done == len(data):
+            return
+        shared = min(reach, len(words))
+        begin += int(words.starts[-shared]) if shared else len(part)
+        first += len(words) - shared
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for every ``size`` words in a row, from the words' own hashes."""
     found = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
     for place in range(size):
-        found = (found ^ hashes[place:place + len(found)]) * np.uint64(0x9E3779B97F4A7C15)
-        found ^= found >> np.uint64(29)
-    return found * np.uint64(0xBF58476D1CE4E5B9)
+        found = mixed(found ^ hashes[place:place + len(found)])
+    return found
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -75,20 +111,18 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     none. ``size`` is the number of words in the window's shingles.
     """
     def make():
-        hashed = word_hasher()
-
         def cut(items: dict) -> dict:
             out = {"item_id": [], "words": [], "size": [], "shingles": []}
             for item_id, text in zip(items["item_id"], items["text"]):
-                words = (text or "").encode().translate(LETTERS).split()
-                length = min(window, len(words))
-                size = min(SHINGLE_WORDS, length)
-                shingles = shingle_hashes(hashed(words), size).view(np.int64).tolist()
-                for start in range(len(words) - length + 1 if words else 0):
-                    out["item_id"].append(item_id)
-                    out["words"].append([w.decode() for w in words[start:start + length]])
-                    out["size"].append(size)
-                    out["shingles"].append(shingles[start:start + length - size + 1])
+                for first, words in word_parts(text, window - 1):
+                    length = window if first else min(window, len(words))
+                    size = min(SHINGLE_WORDS, length)
+                    shingles = shingle_hashes(words.hashes(), size).view(np.int64).tolist()
+                    for start in range(len(words) - length + 1 if words else 0):
+                        out["item_id"].append(item_id)
+                        out["words"].append(words[start:start + length])
+                        out["size"].append(size)
+                        out["shingles"].append(shingles[start:start + length - size + 1])
             return out
         return cut
 
@@ -111,13 +145,13 @@ def marked(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
 def shingle_counts(docs: DataFrame, sizes: list[int], table: bytes) -> DataFrame:
     """``shingle, n``: how often the documents use each marked shingle."""
     def make():
-        hashed, known = word_hasher(), np.unpackbits(np.frombuffer(table, np.uint8)).view(bool)
+        known = np.unpackbits(np.frombuffer(table, np.uint8)).view(bool)
 
         def count(docs: dict) -> dict:
             found = [np.zeros(0, np.uint64)]
             for text in docs["text"]:
                 for _, words in word_parts(text, SHINGLE_WORDS):
-                    hashes = hashed(words)
+                    hashes = words.hashes()
                     for size in sizes:
                         shingles = shingle_hashes(hashes, size)
                         found.append(shingles[marked(shingles, known)])
@@ -135,20 +169,20 @@ def rare_places(docs: DataFrame, sizes: list[int], table: bytes, window: int) ->
     words around them with the number of the first.
     """
     def make():
-        hashed, known = word_hasher(), np.unpackbits(np.frombuffer(table, np.uint8)).view(bool)
+        known = np.unpackbits(np.frombuffer(table, np.uint8)).view(bool)
 
         def find(docs: dict) -> dict:
             out = {"doc_id": docs["doc_id"], "n_words": [], "found": []}
             for text in docs["text"]:
                 n_words, found = 0, []
                 for first, words in word_parts(text, 2 * window):
-                    n_words, hashes = first + len(words), hashed(words)
+                    n_words, hashes = first + len(words), words.hashes()
                     for size in sizes:
                         shingles = shingle_hashes(hashes, size)
                         for at in marked(shingles, known).tolist():
                             start = max(0, at + size - window)
                             found.append({"shingle": int(shingles[at].view(np.int64)), "at": first + at, "start": first + start,
-                                          "words": [w.decode() for w in words[start:at + window]]})
+                                          "words": words[start:at + window]})
                 out["n_words"].append(n_words)
                 out["found"].append(found)
             return out

@@ -42,6 +42,7 @@ def test_leaks_equal_a_search_for_every_window(spark):
     items = [(i, text(draw.choice([1, 2, 3, 4, 7, 12]))) for i in range(12)] + [(3, text(5)), (None, "a d1 a B"), (90, None), (91, ""),
                                                                                 (92, "!?")]
     docs = [(i, text(draw.randrange(60))) for i in range(150)] + [(None, items[4][1]), (7, None), (8, ""), (9, " .. ")]
+    docs += [(10, "é" * 70 + " " + items[4][1] + "b" * 200), (11, "b" * 8 + " " + "b" * 9)]
     docs += [(i, "x " + items[5][1] + " y") for i in range(200, 260)] + [(7, docs[3][1])] * 2
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id BIGINT, text STRING, key INT")
     for window in (4, 10):
@@ -54,7 +55,7 @@ def test_leaks_across_the_parts_of_a_long_text(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "PART_BYTES", 40)
     text = " ".join(f"w{i}" for i in range(500))
     parts = list(decontamination.word_parts(text, 20))
-    assert len(parts) > 10 and all(part == [b"w%d" % i for i in range(first, first + len(part))] for first, part in parts)
+    assert len(parts) > 10 and all(part[0:] == [f"w{i}" for i in range(first, first + len(part))] for first, part in parts)
     assert parts[-1][0] + len(parts[-1][1]) == 500
 
 
