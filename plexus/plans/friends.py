@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plexus.operators import communities
 from plexus.operators import graph as G
 from plexus.session import work_path
 from plexus.sinks.reports import land_table
@@ -77,6 +78,16 @@ def mutual_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.mutual_lists(listings(spark, tables_dir))
 
 
+def user_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deeply each user is embedded in the friend graph."""
+    return communities.core_numbers(G.friendships(listings(spark, tables_dir)))
+
+
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of every user with a friendship."""
+    return communities.communities(G.friendships(listings(spark, tables_dir)))
+
+
 def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.one_sided(listings(spark, tables_dir))
 

@@ -69,10 +69,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """``df``, written once to the shared work folder and read from there.
 
     Used by iterative jobs so that plans stay short and a lost executor only
-    recomputes from the last checkpoint.
+    recomputes from the last table. Spark takes the size of a table from its
+    files, whereas a checkpoint keeps the estimate of the plan before it, which
+    multiplies with every join and soon rules out all broadcasts.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
