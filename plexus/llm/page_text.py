@@ -1,11 +1,16 @@
-"""Main text of web pages by comparing each page with its neighbour on the site.
+"""Main text of web pages by comparing each page with its neighbours on the site.
 
 Pages of a host are put in order of their URL path, and each is paired with the
-neighbour whose path is nearest. The text lines of the two are aligned by their
-longest common subsequence; lines that both share are the site's template and
-are deleted. The page's own markup then has the last word: text in menus,
-headers, footers, adverts and the like goes even if it is unique, and the text
-of an article element stays even if another page has it too.
+pages whose paths are nearest. Text lines are aligned by their longest common
+subsequence; lines that a page shares with two others are the site's template
+and are deleted. One page alone could be a version of the same text, so where a
+host has no third page only short lines go. Pages with equal lines in a row
+count as one, so a page is never compared with its own copies.
+
+Markup narrows this down. Text in menus, headers, footers, adverts and the like
+goes even if it is unique. Where a page has an article element, that is its main
+text. A sentence may well stand in several articles, so a shared line goes from
+an article only if it is short and the other pages have it outside theirs.
 
 Pages are dealt into short runs of that order. A run also gets the page before
 and after it, so every page meets its true neighbours in one shuffle.
@@ -16,7 +21,10 @@ from __future__ import annotations
 import html as html_entities
 import re
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -26,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 RUN_PAGES, MOST_RUNS = 24, 50_000
+SHORT_LINE_WORDS = 10
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|head|title|iframe|object|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*(?:>|\Z))", re.S | re.I)
@@ -33,22 +42,33 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
              "small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BESIDE = set("nav footer aside form button menu dialog".split())
-BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Class names and ids of what isn't main text. "has-sidebar" and the like describe what is around them.
+WITHIN_NAME = r"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:\S*[_-])?(?:%s)(?:$|[\s_-])"
+BESIDE_NAMES = re.compile(WITHIN_NAME % (
+    r"ads?|advert\w*|banner|breadcrumbs?|cookies?|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|"
+    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"), re.I)
+HEADER_NAMES = re.compile(WITHIN_NAME % "header", re.I)
+COMMENT_NAMES = re.compile(WITHIN_NAME % "comments?|disqus|replies|respond", re.I)
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 ARTICLE, OPEN, ASIDE = 2, 1, 0
 
 
+def beside_by_name(names: list[str], in_article: bool) -> bool:
+    """Whether an element's class, id or role says that it isn't main text; an article may have a header."""
+    return any(BESIDE_NAMES.search(n) and not (in_article and HEADER_NAMES.search(n)) for n in names)
+
+
 def text_lines(page: str) -> tuple[list[str], list[int]]:
     """The text of each block of a page, and whether it lies in an article, aside or in the open.
 
     Character references are decoded and white space becomes single spaces.
-    Elements left open end with the element around them.
+    Elements left open end with the element around them. An element that only
+    its name puts aside counts as open if it holds an article or, on a page
+    without one, most of the text.
     """
-    lines, places, words = [], [], []
-    stack: list[tuple[str, int]] = []  # open block elements, with the place of their text
-    place = OPEN
+    lines, places, within, words = [], [], [], []
+    stack: list[tuple[str, int, tuple[int, ...]]] = []  # open block elements, with the place of the text around them
+    place, doubted, named_aside, opened = OPEN, (), 0, set()
 
     def end_line() -> None:
         line = " ".join("".join(words).split())
@@ -56,6 +76,7 @@ def text_lines(page: str) -> tuple[list[str], list[int]]:
         if line:
             lines.append(line)
             places.append(place)
+            within.append(doubted)
 
     at = 0
     for tag in MARKUP.finditer(page):
@@ -65,10 +86,13 @@ def text_lines(page: str) -> tuple[list[str], list[int]]:
         name = (tag[3] or "").lower()
         if name == "br":
             words.append(" ")
-        named = tag[4] and not tag[2] and NAMED.findall(tag[4])
-        beside = name in BESIDE or name == "header" and place != ARTICLE or bool(
-            named and name not in ("body", "html", "article", "main") and any(BESIDE_NAMES.search("".join(n)) for n in named))
-        if not name or name in VOID and name != "hr" or name in INLINE and not beside and not any(n == name for n, _ in stack):
+        names = ["".join(n) for n in NAMED.findall(tag[4])] if tag[4] and not tag[2] and name not in ("body", "html") else []
+        article = name in ("article", "main")
+        beside = (name in BESIDE or name == "header" and place != ARTICLE
+                  or bool(names) and any(COMMENT_NAMES.search(n) for n in names))
+        doubtful = bool(names) and not beside and not article and beside_by_name(names, place == ARTICLE)
+        if (not name or name in VOID and name != "hr"
+                or name in INLINE and not beside and not doubtful and not any(n == name for n, _, _ in stack)):
             if not tag[3] and tag[1]:
                 end_line()
             continue
@@ -76,15 +100,28 @@ def text_lines(page: str) -> tuple[list[str], list[int]]:
         if tag[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
-                    place = stack[i][1]
+                    _, place, doubted = stack[i]
                     del stack[i:]
                     break
-        elif name not in VOID and name not in ("p", "li") or beside:
-            stack.append((name, place))
-            place = ASIDE if beside or place == ASIDE else ARTICLE if name in ("article", "main") else place
+        elif name not in VOID and name not in ("p", "li") or beside or doubtful:
+            stack.append((name, place, doubted))
+            if beside or place == ASIDE:
+                place = ASIDE
+            elif article:
+                place = ARTICLE
+                opened.update(doubted)
+            elif doubtful:
+                named_aside += 1
+                doubted += (named_aside,)
     words.append(html_entities.unescape(page[at:]))
     end_line()
-    return lines, places
+    if ARTICLE not in places:
+        held: dict[int, int] = {}
+        for line, around in zip(lines, within):
+            for element in around:
+                held[element] = held.get(element, 0) + len(line)
+        opened.update(e for e, size in held.items() if 2 * size > sum(map(len, lines)))
+    return lines, [place if opened.issuperset(around) else ASIDE for place, around in zip(places, within)]
 
 
 def common_lines(a: list[str], b: list[str]) -> list[int]:
@@ -146,18 +183,31 @@ def _lengths(a: list[str], b: list[str]) -> np.ndarray:
     return np.array(lengths)
 
 
-def main_text(lines: list[str], places: list[int], neighbour: list[str] | None) -> str:
+def template(lines: list[str], others: list[list[str]]) -> set[int]:
+    """Positions of the lines that the nearest page and the next one share, or the only other one if they are short."""
+    if not others:
+        return set()
+    shared = set(common_lines(lines, others[0]))
+    if len(others) > 1:
+        return shared & set(common_lines(lines, others[1]))
+    return {i for i in shared if short(lines[i])}
+
+
+def short(line: str) -> bool:
+    return line.count(" ") < SHORT_LINE_WORDS
+
+
+def main_text(lines: list[str], places: list[int], others: list[tuple[list[str], list[int]]]) -> str:
     """The lines of a page that are its own text, one a line.
 
-    Shared lines go, unless they are over half of the page's text: then the two
-    are copies of one page and tell nothing about the template.
+    ``others`` has the lines and places of other pages, the nearest first.
     """
-    shared = set(common_lines(lines, neighbour)) if neighbour else set()
-    if 2 * sum(len(lines[i]) for i in shared) > sum(map(len, lines)):
-        shared = set()
-    has_article = ARTICLE in places
-    return "\n".join(line for i, line in enumerate(lines)
-                     if places[i] == ARTICLE or places[i] == OPEN and not has_article and i not in shared)
+    shared = template(lines, [other for other, _ in others])
+    if ARTICLE not in places:
+        return "\n".join(line for i, line in enumerate(lines) if places[i] == OPEN and i not in shared)
+    told = {line for other in others for line, place in zip(*other) if place == ARTICLE}
+    return "\n".join(line for i, line in enumerate(lines) if places[i] == ARTICLE
+                     and (i not in shared or line in told or not short(line)))
 
 
 def _runs(cuts: list[tuple[str, str]]):
@@ -176,22 +226,42 @@ def _runs(cuts: list[tuple[str, str]]):
     return runs
 
 
-def _by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows of sorted batches, each with its lines."""
+@dataclass
+class Version:
+    """Pages of a host with equal lines, one after the other in the order of paths."""
+
+    site: tuple[int, str]
+    path: str
+    lines: list[str]
+    places: list[int]
+    pages: list[tuple[int | None, str | None]] = field(default_factory=list)
+
+
+def _versions(batches: Iterator[pa.RecordBatch]) -> Iterator[Version]:
+    """The rows of sorted batches; only those that are a run's own are listed in ``pages``."""
+    version = None
     for batch in batches:
         for row in batch.to_pylist():
-            row["lines"], row["places"] = text_lines(row.pop("html") or "")
-            yield row
+            lines, places = text_lines(row["html"] or "")
+            site = row["run"], row["host"]
+            if version is None or version.site != site or version.lines != lines or version.places != places:
+                if version:
+                    yield version
+                version = Version(site, row["path"], lines, places)
+            if row["own"]:
+                version.pages.append((row["page_id"], row["url"]))
+    if version:
+        yield version
 
 
-def nearest(page: dict, *others: dict | None) -> list[str] | None:
-    """The lines of the neighbour on the same host whose path shares the longest beginning."""
-    beside = [o for o in others if o and o["run"] == page["run"] and o["host"] == page["host"]]
-    return max(beside, key=lambda o: len(commonprefix([o["path"], page["path"]])))["lines"] if beside else None
+def _nearest(version: Version, others: list[Version]) -> list[tuple[list[str], list[int]]]:
+    """The lines and places of the two pages on the host whose paths share the longest beginning."""
+    beside = [o for o in others if o is not version and o.site == version.site and o.lines != version.lines]
+    return [(o.lines, o.places) for o in sorted(beside, key=lambda o: -len(commonprefix([o.path, version.path])))[:2]]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = page = None
+    around: deque[Version | None] = deque([None] * 5, 5)
     out: list[tuple] = []
 
     def batch():
@@ -200,13 +270,15 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                                 pa.array(columns[2], pa.string())], names=["page_id", "url", "text"])
 
-    for after in [None], _by_run(batches), [None]:
-        for row in after:
-            if page and page["own"]:
-                out.append((page["page_id"], page["url"], main_text(page["lines"], page["places"], nearest(page, before, row))))
+    for version in chain(_versions(batches), [None, None]):
+        around.append(version)
+        middle = around[2]
+        if middle and middle.pages:
+            text = main_text(middle.lines, middle.places, _nearest(middle, [v for v in around if v]))
+            for page_id, url in middle.pages:
+                out.append((page_id, url, text))
                 if len(out) >= 500:
                     yield batch()
-            before, page = page, row
     yield batch()
 
 

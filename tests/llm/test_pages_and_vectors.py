@@ -58,6 +58,35 @@ def test_shared_lines_of_neighbours_go(spark):
     assert page_text.extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_named_wrappers_keep_their_article():
+    def own(page, place=page_text.ARTICLE):
+        return [line for line, at in zip(*page_text.text_lines(page)) if at == place]
+
+    assert own("<div class='site has-sidebar'><article><h1>A</h1><p>b</p></article></div>") == ["A", "b"]
+    assert own("<div id='sidebar-wrap'><article>b</article><p>c</p></div><div class='share-bar'>d</div>") == ["b"]
+    assert own("<article><header class='entry-header'><h1>A</h1></header>b</article>") == ["A", "b"]
+    assert own("<article>A<div id=comments><article class=comment-body>b</article></div></article>") == ["A"]
+    assert own("<div class='page widget'><p>The only text of this page</p></div>", page_text.OPEN) == ["The only text of this page"]
+    assert own("<div class='sidebar'>Few words</div><p>Many more words of the page itself", page_text.OPEN) == [
+        "Many more words of the page itself"]
+
+
+def test_template_is_what_two_other_pages_share(spark):
+    menu = "".join(f"<div>Menu entry {i}</div>" for i in range(9))
+    long = "<p>A sentence of more than ten words that two versions of the same page share, word for word</p>"
+    pages = [(i, f"http://a.example/{i}", f"{menu}<p>Own line {i}</p>") for i in range(4)]
+    pages += [(10 + i, "http://b.example/v", f"{menu}{long}<p>Version {i}</p>") for i in range(2)]
+    pages += [(20 + i, "http://c.example/same", f"{menu}<p>Copy</p>") for i in range(5)] + [(29, "http://c.example/other", f"{menu}<p>Other</p>")]
+    pages += [(30 + i, f"http://d.example/{i}", f"<article>Share this<p>Own {i}</p><p>Said twice</p></article>" if i == 1 else
+               f"<div>Share this</div><article><p>Own {i}</p><p>Said twice</p></article>") for i in range(3)]
+    texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert [texts[i] for i in range(4)] == [f"Own line {i}" for i in range(4)]
+    sentence = long[3:-4]
+    assert [texts[10], texts[11]] == [f"{sentence}\nVersion 0", f"{sentence}\nVersion 1"]
+    assert {texts[20 + i] for i in range(5)} == {"Copy"}
+    assert [texts[30 + i] for i in range(3)] == [f"Own {i}\nSaid twice" for i in range(3)]
+
+
 def test_archived_captures_come_back_whole(spark):
     pages = [(1, "http://a.example/1", "<p>ü</p>\r\n\r\nWARC/1.1"), (2, "http://a.example/2", "copy"), (5, "http://a.example/\n5", "copy"),
              (3, None, None), (4, "http://a.example/4", ""), (None, "http://a.example/n", "copy"), (5, "http://a.example/5b", "copy")]
