@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plexus.llm.frames import map_rows
 from plexus.llm.token_ids import ID_TYPE, encoder
 
-GROUP_DOCUMENTS = 4096
+GROUP_DOCUMENTS, GROUP_PLACES = 4096, 1 << 18
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 
@@ -100,6 +100,24 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return map_rows(docs.select("doc_id", "text"), PIECES, make, rows=200)
 
 
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
+    """``pieces`` with ``sequence_id, offset``, packed by their ``length`` in ``groups`` groups.
+
+    All other columns move along, so pieces that carry little allow large groups.
+    """
+    columns = pieces.columns
+    dealt = pieces.withColumn("dealt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+
+    def pack(group: pa.Table) -> pa.Table:
+        place, offset = best_fit(group["length"].to_pylist(), capacity)
+        first = group["dealt"][0].as_py() << 32
+        return (group.select(columns).append_column("sequence_id", pa.array([first + p for p in place], pa.int64()))
+                .append_column("offset", pa.array(offset, pa.int64())))
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    return dealt.groupBy("dealt").applyInArrow(pack, f"{schema}, sequence_id BIGINT, offset BIGINT")
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                    group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Every piece of every document, with its sequence and its place there.
@@ -110,13 +128,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     gaps from 0. Repeated ids and rows are packed as documents of their own.
     """
     groups = max(1, math.ceil(docs.count() / group_documents))
-    dealt = token_pieces(docs, tokenizer_file, capacity).withColumn(
-        "dealt", F.pmod(F.xxhash64("doc_id", "piece", F.crc32("ids")), F.lit(groups)))
+    return pack_pieces(token_pieces(docs, tokenizer_file, capacity), capacity, groups)
 
-    def pack(group: pa.Table) -> pa.Table:
-        place, offset = best_fit(group["length"].to_pylist(), capacity)
-        first = group["dealt"][0].as_py() << 32
-        return (group.drop_columns("dealt").append_column("sequence_id", pa.array([first + p for p in place], pa.int64()))
-                .append_column("offset", pa.array(offset, pa.int64())))
 
-    return dealt.groupBy("dealt").applyInArrow(pack, f"{PIECES}, sequence_id BIGINT, offset BIGINT")
+def plan_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
+                   group_documents: int = GROUP_PLACES) -> DataFrame:
+    """As :func:`pack_documents`, with the checksum ``ids_crc32`` in place of the ids.
+
+    Only lengths and checksums are shuffled, so the groups are large enough to
+    leave no more room than one packing of all documents, but for one sequence
+    a group at most.
+    """
+    pieces = token_pieces(docs, tokenizer_file, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(pieces, capacity, max(1, math.ceil(docs.count() / group_documents)))

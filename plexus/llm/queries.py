@@ -34,8 +34,7 @@ def document_pieces(spark: SparkSession, tables_dir: str, seed: int = 0) -> Data
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in the packed training sequences."""
-    packed = packing.pack_documents(read(spark, tables_dir, "documents", "doc_id", "text"), tokenizer_path(), SEQUENCE_TOKENS)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packing.plan_sequences(read(spark, tables_dir, "documents", "doc_id", "text"), tokenizer_path(), SEQUENCE_TOKENS)
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ PRE_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: White space in runs, or other than a space or line break: such texts are
 #: encoded whole, since the tokenizer looks past the run's end.
 UNEVEN = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x1f")
+#: A comma or full stop that ends a word and no run of signs is a part of its own.
+SIGN_RUN = re.compile(r"[,.](?<![^\W_].) ")
 WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
@@ -31,7 +33,7 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte.
 
     Printable Latin-1 bytes stand for themselves; the others take the code
@@ -39,7 +41,7 @@ def byte_letters() -> dict[int, int]:
     """
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in own)
-    return {b: b for b in own} | {b: 256 + i for i, b in enumerate(others)}
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class Remembered(dict):
@@ -74,8 +76,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.merge = self.tokenizer.model.tokenize
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        model = self.tokenizer.model
+        model._resize_cache(0)  # words come here once, so looking them up would cost more than it saves
+        self.merge = model.tokenize
         self.letters = byte_letters()
         self.id_bytes = [i.to_bytes(ID_TYPE.itemsize, "little")
                          for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
@@ -90,7 +94,9 @@ class WordEncoder:
         if not word:
             return self.encode_whole("\n")
         if word.isalpha() or word[0] == " " and word[1:].isalpha() or len(parts := PRE_SPLIT.findall(word)) < 2:
-            tokens = self.merge(word.encode().decode("latin-1").translate(self.letters))
+            plain = word.isascii() and word.isprintable()
+            tokens = self.merge(word.replace(" ", self.letters[32]) if plain
+                                else word.encode().decode("latin-1").translate(self.letters))
             id_bytes = self.id_bytes
             return b"".join([id_bytes[t.id] for t in tokens])
         return b"".join([self.known[p] for p in parts])
@@ -100,10 +106,12 @@ class WordEncoder:
         if not text:
             return b""
         if (any(x in text for x in UNEVEN) or text[0] in " \n" or text[-1] in " \n"
-                or not text.isascii() and WIDE_SPACE.search(text)):
+                or not text.isascii() and WIDE_SPACE.search(text) or any(x in text for x in self.special)):
             return self.encode_whole(text)
-        # " word" keeps its space.
-        return b"".join(map(self.known.__getitem__, text.replace("\n", "\n\n").replace(" ", "\n ").split("\n")))
+        parts = text.replace("\n", "\n\n").replace(" ", "\n ")  # " word" keeps its space
+        if not SIGN_RUN.search(text):
+            parts = parts.replace(",\n ", "\n,\n ").replace(".\n ", "\n.\n ")
+        return b"".join(map(self.known.__getitem__, parts.split("\n")))
 
 
 @functools.lru_cache(maxsize=1)
