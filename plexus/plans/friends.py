@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plexus.operators import communities
 from plexus.operators import graph as G
 from plexus.session import work_path
-from plexus.sinks.reports import land_table
+from plexus.sinks.reports import land_table, quarantined
 from plexus.sources import friends as src
 from plexus.sources.tables import read_raw
 
@@ -33,9 +33,9 @@ def load_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_table(src.friend_sets(src.friend_edges(lines)), src.line_rejects(lines), work_path(spark, "friend-sets"))
 
 
-def friend_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines without exactly one tab (after trailing tabs), as given."""
-    return src.line_rejects(friend_lines(spark, tables_dir))
+def friend_line_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the lines without exactly one tab (after trailing tabs) to quarantine, as given."""
+    return quarantined(src.line_rejects(friend_lines(spark, tables_dir)), quarantine_path or work_path(spark, "friend-rejects"))
 
 
 def friend_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plexus.operators import matrix as M
 from plexus.session import work_path
-from plexus.sinks.reports import land_table
+from plexus.sinks.reports import land_table, quarantined
 from plexus.sources import matrix as src
 from plexus.sources.tables import read_raw
 
@@ -26,8 +26,9 @@ def load_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_table(src.matrix_entries(lines), src.matrix_rejects(lines), work_path(spark, "matrix-entries"))
 
 
-def matrix_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.matrix_rejects(matrix_lines(spark, tables_dir))
+def matrix_line_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the lines that are no matrix entry to quarantine."""
+    return quarantined(src.matrix_rejects(matrix_lines(spark, tables_dir)), quarantine_path or work_path(spark, "matrix-rejects"))
 
 
 def sparse_matrix_product(spark: SparkSession, tables_dir: str) -> DataFrame:

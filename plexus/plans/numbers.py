@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import stats
 from plexus.session import work_path
-from plexus.sinks.reports import land_table
+from plexus.sinks.reports import land_table, quarantined
 from plexus.sources import numbers as src
 from plexus.sources.tables import read_raw
 
@@ -27,8 +27,9 @@ def load_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_table(src.number_values(lines), src.number_rejects(lines), work_path(spark, "numbers"))
 
 
-def number_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.number_rejects(number_lines(spark, tables_dir))
+def number_line_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the lines that are not a number to quarantine."""
+    return quarantined(src.number_rejects(number_lines(spark, tables_dir)), quarantine_path or work_path(spark, "number-rejects"))
 
 
 def number_mean_variance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from plexus.functions import text as _T
 from plexus.operators import accounts
 from plexus.operators import feed as FD
 from plexus.operators import posts as P
+from plexus.session import work_path
+from plexus.sinks.reports import quarantined
 from plexus.sources import feed as feed_source
 from plexus.sources.lookups import read_lookups
 from plexus.sources.tables import read_raw, read_table
@@ -30,8 +32,9 @@ def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_source.decode_posts(feed(spark, tables_dir))
 
 
-def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_source.feed_rejects(feed(spark, tables_dir))
+def feed_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the messages that are neither a usable post nor a known notice to quarantine."""
+    return quarantined(feed_source.feed_rejects(feed(spark, tables_dir)), quarantine_path or work_path(spark, "feed-rejects"))
 
 
 def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

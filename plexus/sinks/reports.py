@@ -83,6 +83,12 @@ def write_quarantine(rejects: DataFrame, path: str) -> int:
     return seen.get["rows"]
 
 
+def quarantined(rejects: DataFrame, path: str) -> DataFrame:
+    """Write rejected input rows to a new folder, and return them as written."""
+    write_quarantine(rejects, path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
 def land_table(rows: DataFrame, rejects: DataFrame, folder: str) -> DataFrame:
     """Write a parsed table to ``folder/rows`` and what it leaves out to ``folder/rejects``.
 

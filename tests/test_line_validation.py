@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from plexus.plans import friends as friend_jobs
+from plexus.plans import matrix as matrix_jobs
+from plexus.plans import numbers as number_jobs
+from plexus.plans import posts as post_jobs
 from plexus.sources import friends, matrix, numbers, relay
 from plexus.streaming.keyed_sink import first_seen
+from tests.compare import assert_same, spark_rows
+from tests.conftest import data_dir
 
 
 def test_a_number_ends_at_its_last_character(spark):
@@ -36,3 +43,11 @@ def test_a_key_is_new_once_even_after_an_empty_batch_and_without_a_day(spark, tm
             new = first_seen(spark.createDataFrame(rows, schema), i, f"{tmp_out}/seen", "post_id", "feed_offset", F.col("day"))
             found.append([(r.post_id, r.feed_offset) for r in new.collect()])
         assert found == [[], [("a", 2)], [("b", 10)]]
+
+
+@pytest.mark.parametrize("job", [friend_jobs.friend_line_rejects, number_jobs.number_line_rejects, matrix_jobs.matrix_line_rejects,
+                                 post_jobs.feed_rejects], ids=lambda job: job.__name__)
+def test_rejects_are_written_to_quarantine(spark, tmp_out, job):
+    found = job(spark, data_dir("odd"), f"{tmp_out}/rejects")
+    assert found.count() > 0
+    assert_same(spark_rows(found), spark_rows(spark.read.parquet(f"{tmp_out}/rejects")))

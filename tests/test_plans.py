@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plexus.plans import friends, matrix, numbers, posts
+from plexus.sources import feed as feed_source
 from tests.conftest import data_dir
 
 BATCH_JOBS = [friends.top_friend_pairs, friends.mutual_friend_lists, friends.triangle_count,
@@ -34,5 +35,5 @@ def test_processed_text_is_computed_once(spark):
 
 
 def test_feed_scan_reads_only_needed_columns(spark):
-    plan = _plan(posts.feed_rejects(spark, data_dir("sf0.001")))
+    plan = _plan(feed_source.feed_rejects(posts.feed(spark, data_dir("sf0.001"))))
     assert "ReadSchema: struct<feed_offset:bigint,payload:string>" in plan or "received_at" not in plan.split("ReadSchema")[1].split("\n")[0]
