@@ -78,16 +78,16 @@ def trending(counts: DataFrame, k: int = 10) -> DataFrame:
     score compares an hour with the mean of the 24 before it; the first 24 hours
     of all posts have no past and no rows.
     """
-    counts = counts.groupBy("hour", "hashtag").agg(F.sum("posts").alias("posts"))
-    start = counts.agg(F.min("hour")).first()[0]
+    counts = (counts.groupBy("hour", "hashtag").agg(F.sum("posts").alias("posts"))
+              .withColumn("at", F.floor(F.unix_seconds("hour") / 3600)))
+    start = counts.agg(F.min("at")).first()[0] or 0
     past = Window.partitionBy("hashtag").orderBy("at").rangeBetween(-PAST_HOURS, -1)
     mean = F.coalesce(F.sum("posts").over(past), F.lit(0)) / F.lit(float(PAST_HOURS))
     score = F.round((F.col("posts") - F.col("past_mean")) / F.sqrt(F.col("past_mean") + 1), 6)
     order = Window.partitionBy("hour").orderBy(F.desc("score"), F.desc("posts"), "hashtag")
-    first = F.lit(start) + F.expr(f"INTERVAL {PAST_HOURS} HOURS")
-    return (counts.where(F.col("hashtag").isNotNull()).withColumn("at", F.floor(F.unix_seconds("hour") / 3600))
+    return (counts.where(F.col("hashtag").isNotNull())
             .withColumn("past_mean", mean).withColumn("score", score)
-            .where((F.col("hour") >= first) & (F.col("score") > 0))
+            .where((F.col("at") >= start + PAST_HOURS) & (F.col("score") > 0))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("hour", F.col("rank").cast("bigint").alias("rank"), "hashtag", "posts", "past_mean", "score"))
 

@@ -91,6 +91,13 @@ def test_streams_give_the_same_in_any_split_and_after_a_restart(spark, tmp_out):
     assert_same(spark_rows(activity.trending(hours)), duck_rows(duck(data_dir("sf0.001")), jobs.TRENDING_HASHTAGS_SQL))
 
 
+def test_empty_feeds_give_empty_results(spark):
+    assert activity.trending(spark.createDataFrame([], jobs.HASHTAG_HOURS)).count() == 0
+    assert activity.sessions(spark.createDataFrame([], jobs.SESSION_PARTS), 1800).count() == 0
+    names = spark.createDataFrame([], "place_key STRING, posts BIGINT")
+    assert places.suggest_names(names, names).count() == 0
+
+
 def test_reach_is_within_five_percent(spark):
     found = {tuple(r)[:4]: r.posters for r in jobs.hashtag_reach(spark, data_dir("sf0.01")).collect()}
     exact = {r[:4]: r[4] for r in duck_rows(duck(data_dir("sf0.01")), jobs.HASHTAG_REACH_SQL)}
