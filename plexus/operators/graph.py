@@ -348,3 +348,31 @@ def _ranked(scored: DataFrame, w, k: int) -> DataFrame:
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("u").alias("user_id"), F.col("rank").cast("bigint"),
                     F.col("c").alias("candidate"), F.col("shared").cast("bigint")))
+
+
+def campaign_seeds(fr: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, user_id, gained, reached``: up to ``k`` users through whom a message reaches most people.
+
+    A user reaches themselves and their friends. Users are chosen one after
+    another, each time the one who reaches the most people not reached before;
+    ties go to the smaller id. The choice ends early when nobody new is left.
+
+    Only the chosen ids come to the driver. Each turn reads the friendships once
+    and counts them by user before they are shuffled, so a popular user costs
+    no more than others.
+    """
+    spark, both = fr.sparkSession, both_directions(fr)
+    reach = cut_lineage(both.unionByName(both.select("user_id", F.col("user_id").alias("friend_id")).distinct()))
+    chosen, reached = [], 0
+    while len(chosen) < k:
+        new = reach
+        if chosen:
+            told = reach.where(F.col("user_id").isin([c[1] for c in chosen])).select("friend_id").distinct()
+            new = reach.join(told, "friend_id", "left_anti")
+        best = (new.groupBy("user_id").agg(F.count(F.lit(1)).alias("gained"))
+                .orderBy(F.desc("gained"), "user_id").first())
+        if best is None:
+            break
+        reached += best.gained
+        chosen.append((len(chosen) + 1, best.user_id, best.gained, reached))
+    return spark.createDataFrame(chosen, "rank BIGINT, user_id STRING, gained BIGINT, reached BIGINT")

@@ -134,6 +134,11 @@ def degrees_of_separation(spark: SparkSession, tables_dir: str, source: str | No
     return G.distances(fr, source, work_path(spark, "distances"))
 
 
+def campaign_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 users through whom a message reaches the most people, without telling anyone twice."""
+    return G.campaign_seeds(G.friendships(listings(spark, tables_dir)), k=10)
+
+
 # Equivalent SQL (DuckDB) over the input tables, stating what the jobs above
 # return by a different route: plain edge self-joins instead of probing.
 FRIEND_LISTINGS_CTE = r"""

@@ -191,3 +191,36 @@ def test_distances_along_a_chain_and_from_a_stranger(spark, tmp_out):
     got = {r.user_id: r.distance for r in G.distances(chain, "u1", f"{tmp_out}/near").collect()}
     assert got == {"u0": 1, "u1": 0, "u2": 1, "u3": 2, "u4": 3, "u5": 4}
     assert G.distances(chain, "nobody", f"{tmp_out}/none").count() == 0
+
+
+def _brute_seeds(listed, k):
+    """The greedy choice over plain sets."""
+    reach = {u: {u} | {v for v in friends if u in listed.get(v, ())} for u, friends in listed.items()}
+    reach = {u: r for u, r in reach.items() if len(r) > 1}
+    found, told = [], set()
+    while len(found) < k and any(r - told for r in reach.values()):
+        user = min(reach, key=lambda u: (-len(reach[u] - told), u))
+        gained = len(reach[user] - told)
+        told |= reach[user]
+        found.append((len(found) + 1, user, gained, len(told)))
+    return found
+
+
+@pytest.mark.parametrize("seed, n, p", [(1, 30, 0.25), (2, 60, 0.05), (3, 80, 0.15)])
+def test_campaign_seeds_match_brute_force(spark, seed, n, p):
+    draw = random.Random(seed)
+    listed = {str(u): set() for u in range(n)}
+    for u, v in itertools.combinations(listed, 2):
+        if draw.random() < p:
+            listed[u].add(v)
+            if draw.random() < 0.8:  # some listings are not returned
+                listed[v].add(u)
+    rows = [f"{u}\t{','.join(sorted(friends))}" for u, friends in listed.items()]
+    fr = G.friendships(src.friend_edges(lines(spark, rows + rows[:5])))
+    for k in (3, 50):
+        assert [tuple(r) for r in G.campaign_seeds(fr, k).orderBy("rank").collect()] == _brute_seeds(listed, k)
+
+
+def test_campaign_seeds_of_a_graph_without_friendships(spark):
+    fr = G.friendships(src.friend_edges(lines(spark, ["1\t2", "3\t"])))
+    assert G.campaign_seeds(fr).collect() == []
