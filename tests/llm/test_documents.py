@@ -296,6 +296,20 @@ def test_language_model_counts_exactly_and_learns_order(spark, empty, monkeypatc
     assert language_model.score_texts(test, empty).count() == 53
 
 
+def test_language_model_learns_from_every_word_of_a_large_corpus(spark):
+    # made-up texts: 200 words occur once each, among many repeats of two others
+    texts = [("common text " * 500 + f"w{i}x{i}",) for i in range(200)]
+    train = spark.createDataFrame(texts, "text STRING")
+    counted, tokens = [(b"common", 100_000), (b"text", 100_000), (b"", 200), *((f"w{i}x{i}".encode(), 1) for i in range(200))], 200_400
+    known = language_model.Vocabulary(counted, tokens)
+    model = language_model.Model(np.ones(known.size))
+    before = model.words.values.copy()
+    after = language_model.learned(train, known, model, tokens)
+    once = [known.kinds[known.index[word]] for word, n in counted if n == 1]
+    assert len(set(once)) == 200
+    assert (after.words.values[once] != before[once]).any(axis=1).all()  # a word's vector moves when it is read
+
+
 @pytest.mark.parametrize("kinds", [2, 9, 150])
 def test_language_model_gives_probabilities_that_add_up_to_one(kinds):
     rng = np.random.default_rng(kinds)
