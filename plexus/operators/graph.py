@@ -55,46 +55,54 @@ def degrees(fr: DataFrame) -> DataFrame:
     return both_directions(fr).groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def common_ids(edges: DataFrame, fr: DataFrame) -> DataFrame:
-    """``user_a, user_b, common``: one row per id both users of a friendship list.
+#: Longer friend lists are probed id by id; shorter ones are compared whole.
+LONG_LIST = 1000
 
-    For each friendship, the ids of the endpoint with the shorter list are
-    probed against the other endpoint's listings by an equi-join on the
-    (user, id) pair, so the work is the sum of the shorter list lengths.
+
+def common_ids(edges: DataFrame, fr: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
+    """``user_a, user_b, common``: the ids that both users of a friendship list, in any order.
+
+    For each friendship, the shorter list is sent as one array to the user with
+    the longer list. If that one has up to ``long_list`` ids, the two are
+    compared there. Otherwise the sent ids are probed one by one against the
+    listings by an equi-join on the (user, id) pair, so a popular user's list is
+    never repeated for each friend. What is sent is the sum of the shorter list
+    lengths.
     """
+    lists = edges.groupBy("user_id").agg(F.collect_list("friend_id").alias("ids"))
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     sa = sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("user_id").alias("user_b"), F.col("n").alias("n_b"))
-    f = fr.join(sa, "user_a").join(sb, "user_b")
     a_is_short = F.col("n_a") <= F.col("n_b")
-    f = f.select("user_a", "user_b",
-                 F.when(a_is_short, F.col("user_a")).otherwise(F.col("user_b")).alias("probe_from"),
-                 F.when(a_is_short, F.col("user_b")).otherwise(F.col("user_a")).alias("probe_in"))
-    listed = edges.select(F.col("user_id").alias("probe_from"), F.col("friend_id").alias("common"))
-    candidates = f.join(listed, "probe_from")
-    known = edges.select(F.col("user_id").alias("probe_in"), F.col("friend_id").alias("common"))
-    return (candidates.join(known, ["probe_in", "common"], "left_semi")
-            .select("user_a", "user_b", "common"))
+    ways = (fr.join(sa, "user_a").join(sb, "user_b")
+            .select(F.when(a_is_short, F.col("user_a")).otherwise(F.col("user_b")).alias("probe_from"),
+                    F.when(a_is_short, F.col("user_b")).otherwise(F.col("user_a")).alias("probe_in"),
+                    (F.greatest("n_a", "n_b") > long_list).alias("long")))
+    sent = ways.join(lists.withColumnRenamed("user_id", "probe_from"), "probe_from")
+    pair = [F.least("probe_from", "probe_in").alias("user_a"), F.greatest("probe_from", "probe_in").alias("user_b")]
+    compared = (sent.where(~F.col("long"))
+                .join(lists.where(F.size("ids") <= long_list)
+                      .select(F.col("user_id").alias("probe_in"), F.col("ids").alias("known")), "probe_in")
+                .select(*pair, F.array_intersect("ids", "known").alias("common")))
+    known = (edges.join(sizes.where(F.col("n") > long_list), "user_id", "left_semi")
+             .select(F.col("user_id").alias("probe_in"), F.col("friend_id").alias("common")))
+    probed = (sent.where("long").select("probe_from", "probe_in", F.explode("ids").alias("common"))
+              .join(known, ["probe_in", "common"], "left_semi").select(*pair, "common")
+              .unionByName(ways.where("long").select(*pair, F.lit(None).cast("string").alias("common")))
+              .groupBy("user_a", "user_b").agg(F.collect_list("common").alias("common")))  # leaves out the null
+    return compared.unionByName(probed)
 
 
 def mutual_counts(edges: DataFrame, fr: DataFrame | None = None) -> DataFrame:
     """``user_a, user_b, mutual_count`` for every friendship, zeros included."""
     fr = friendships(edges) if fr is None else fr
-    counts = common_ids(edges, fr).groupBy("user_a", "user_b").agg(
-        F.count(F.lit(1)).alias("mutual_count"))
-    return (fr.join(counts, ["user_a", "user_b"], "left")
-            .select("user_a", "user_b",
-                    F.coalesce("mutual_count", F.lit(0)).cast("bigint").alias("mutual_count")))
+    return common_ids(edges, fr).select("user_a", "user_b", F.size("common").cast("bigint").alias("mutual_count"))
 
 
-def mutual_lists(edges: DataFrame, fr: DataFrame | None = None) -> DataFrame:
+def mutual_lists(edges: DataFrame, fr: DataFrame | None = None, long_list: int = LONG_LIST) -> DataFrame:
     """``user_a, user_b, mutual``: the common ids of every friendship, sorted."""
     fr = friendships(edges) if fr is None else fr
-    lists = common_ids(edges, fr).groupBy("user_a", "user_b").agg(
-        F.array_sort(F.collect_list("common")).alias("mutual"))
-    empty = F.array().cast("array<string>")
-    return (fr.join(lists, ["user_a", "user_b"], "left")
-            .select("user_a", "user_b", F.coalesce("mutual", empty).alias("mutual")))
+    return common_ids(edges, fr, long_list).select("user_a", "user_b", F.array_sort("common").alias("mutual"))
 
 
 def mutual_friends(edges: DataFrame, u: str, v: str) -> DataFrame:

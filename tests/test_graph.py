@@ -174,6 +174,16 @@ def test_recommendations_match_brute_force(spark, seed, heavy):
     assert got == _brute_recommendations(listed)
 
 
+@pytest.mark.parametrize("long_list", [0, 6, 1000])
+def test_common_friends_are_the_same_for_short_and_long_lists(spark, long_list):
+    draw = random.Random(7)
+    listed = {str(u): {str(draw.randrange(30)) for _ in range(draw.randrange(1, 15))} - {str(u)} for u in range(30)}
+    listed |= {"lone": {"ly"}, "ly": {"lone"}}
+    edges = spark.createDataFrame([(u, f) for u in listed for f in listed[u]], "user_id STRING, friend_id STRING")
+    got = {(r.user_a, r.user_b): r.mutual for r in G.mutual_lists(edges, long_list=long_list).collect()}
+    assert got == {(u, v): sorted(listed[u] & listed[v]) for u in listed for v in listed[u] if u < v and u in listed.get(v, ())}
+
+
 def test_influence_solves_its_equation(spark):
     # made-up listings: c lists nobody, d is listed by nobody
     listed = {"a": ["b", "c"], "b": ["c"], "d": ["a", "b", "c"]}
