@@ -54,6 +54,20 @@ def test_core_numbers_equal_peeling(spark):
     assert C.core_numbers(fr.limit(0)).count() == 0
 
 
+def test_core_numbers_send_no_users_through_the_driver(spark, monkeypatch):
+    plans, store = [], C.cut_lineage
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(C, "cut_lineage", seen)
+    fr = graph(spark, [(1, 2), (2, 3), (1, 3), (3, 4)])
+    assert {r.user_id: r.core for r in C.core_numbers(fr).collect()} == {"1": 2, "2": 2, "3": 2, "4": 1}
+    passes = [plan for plan in plans if "Join" in plan]
+    assert passes and not any("Broadcast" in plan for plan in passes)
+
+
 def test_communities_find_the_groups_of_a_graph(spark):
     draw = random.Random(5)
     pairs = [(20 * g + draw.randrange(20), 20 * g + draw.randrange(20)) for g in range(12) for _ in range(90)]
