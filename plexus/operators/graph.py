@@ -219,6 +219,18 @@ def connected_components(fr: DataFrame) -> DataFrame:
                     F.col("size").cast("bigint").alias("size")))
 
 
+def numbered(users: DataFrame) -> DataFrame:
+    """``user_id, node``: each of the distinct users with a number, in the order of their ids.
+
+    Jobs with many passes shuffle the numbers, which are smaller than the ids.
+    """
+    return cut_lineage(users.select("user_id").orderBy("user_id").withColumn("node", F.monotonically_increasing_id()))
+
+
+#: Plain passes after which :func:`influence` judges how fast they settle.
+PLAIN_PASSES = 9
+
+
 def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``user_id, influence`` of every user who lists someone or is listed.
 
@@ -227,25 +239,44 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     all users. Passes run until no user moves by more than ``tolerance`` of the
     average influence. What is not passed along a listing goes to all users
     alike, so it is one number a pass.
+
+    The lists stay dealt by user for all passes; only the users' influence and
+    the sums passed on are shuffled. After a few plain passes, users move
+    further than a pass tells them to, by as much as suits the speed at which
+    the passes settle (the second-order method of Golub and Varga, 1961). That
+    saves passes where most listings are returned. If it settles more slowly
+    than plain passes are sure to, these are taken up again.
     """
-    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed"))
-    links = cut_lineage(edges.join(sizes, "user_id")
-                        .select("user_id", "friend_id", (F.lit(damping) / F.col("listed")).alias("part")))
-    users = links.select("user_id").union(links.select("friend_id")).distinct()
-    state = cut_lineage(users.select("user_id", F.lit(None).cast("double").alias("old"), F.lit(0.0).alias("passed")))
-    moved = F.col("passed") - F.col("old")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = cut_lineage(edges)
+    names = numbered(edges.select("user_id").union(edges.select("friend_id")).distinct())
+    n = names.count()
+    if not n:
+        return names.select("user_id", F.lit(0.0).alias("influence"))
+    lists = (edges.join(names.withColumnsRenamed({"user_id": "friend_id", "node": "near"}), "friend_id")
+             .join(names, "user_id").select("node", "near").repartition(parts, "node")
+             .groupBy("node").agg(F.collect_list("near").alias("near")).persist())
+    users = names.select("node", F.lit(1 / n).alias("before"), F.lit(1 / n).alias("now"))
+    steps, stride = [], 1.0
     while True:
-        n, passed, least, most = state.agg(F.count(F.lit(1)), F.sum("passed"), F.min(moved), F.max(moved)).first()
-        share = (1 - (passed or 0.0)) / max(n, 1)
-        current = state.select("user_id", (F.col("passed") + F.lit(share)).alias("influence"))
-        if not n or (most is not None and max(abs(least + share), abs(most + share)) * n <= tolerance):
-            return current
-        received = links.join(current, "user_id").select(
-            F.col("friend_id").alias("user_id"), F.lit(None).cast("double").alias("old"),
-            (F.col("part") * F.col("influence")).alias("passed"))
-        kept = current.select("user_id", F.col("influence").alias("old"), F.lit(0.0).alias("passed"))
-        state = cut_lineage(kept.union(received).groupBy("user_id")
-                            .agg(F.max("old").alias("old"), F.sum("passed").alias("passed")))
+        passed = (lists.join(users.select("node", "now").hint("merge"), "node")
+                  .select(F.explode("near").alias("node"), (damping * F.col("now") / F.size("near")).alias("passed"))
+                  .groupBy("node").agg(F.sum("passed").alias("passed")))
+        state = cut_lineage(users.join(passed, "node", "left")
+                            .select("node", "before", "now", F.coalesce("passed", F.lit(0.0)).alias("passed")))
+        told = F.col("passed") + (1 - state.agg(F.sum("passed")).first()[0]) / n
+        step, longest = state.agg(F.sum(F.abs(told - F.col("now"))), F.max(F.abs(told - F.col("now")))).first()
+        if longest * n <= tolerance:
+            lists.unpersist()
+            return names.join(state.select("node", told.alias("influence")), "node").select("user_id", "influence")
+        steps.append(step)
+        if len(steps) == PLAIN_PASSES + 1:
+            speed = min(damping, (steps[-1] / steps[-3]) ** 0.5)
+            stride = 2 / (1 + (1 - speed ** 2) ** 0.5)
+        elif len(steps) > PLAIN_PASSES + 5 and steps[-1] > damping ** 4 * steps[-5]:
+            stride = 1.0
+        users = state.select("node", F.col("now").alias("before"),
+                             (stride * told + (1 - stride) * F.col("before")).alias("now"))
 
 
 def distances(fr: DataFrame, source: str, path: str) -> DataFrame:

@@ -196,6 +196,23 @@ def test_influence_solves_its_equation(spark):
     assert G.influence(edges.limit(0)).count() == 0
 
 
+def test_influence_in_a_star_takes_few_passes_that_leave_the_lists_in_place(spark, monkeypatch):
+    plans, store = [], G.cut_lineage
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(G, "cut_lineage", seen)
+    edges = spark.createDataFrame([p for i in range(9) for p in (("hub", f"u{i}"), (f"u{i}", "hub"))], "user_id STRING, friend_id STRING")
+    got = {r.user_id: r.influence for r in G.influence(edges).collect()}
+    # hub = 0.015 + 0.85 * 9 * u and u = 0.015 + 0.85 * hub / 9
+    hub = (0.015 + 0.85 * 9 * 0.015) / (1 - 0.85 ** 2)
+    assert got == {"hub": pytest.approx(hub, rel=1e-7)} | {f"u{i}": pytest.approx((1 - hub) / 9, rel=1e-7) for i in range(9)}
+    passes = [plan for plan in plans if "InMemoryTableScan" in plan]
+    assert 0 < len(passes) < 70  # plain passes alone take about 130
+
+
 def test_distances_along_a_chain_and_from_a_stranger(spark, tmp_out):
     chain = spark.createDataFrame([(f"u{i}", f"u{i + 1}") for i in range(5)] + [("x", "y")], "user_a STRING, user_b STRING")
     got = {r.user_id: r.distance for r in G.distances(chain, "u1", f"{tmp_out}/near").collect()}
