@@ -81,6 +81,21 @@ def test_communities_find_the_groups_of_a_graph(spark):
     assert C.communities(fr.limit(0)).count() == 0
 
 
+def test_communities_leave_the_friendships_in_place(spark, monkeypatch):
+    plans, store = [], C.cut_lineage
+
+    def seen(df):
+        plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df)
+
+    monkeypatch.setattr(C, "cut_lineage", seen)
+    fr = graph(spark, [(1, 2), (2, 3), (1, 3), (3, 4), (4, 5), (5, 6), (4, 6)])
+    assert {r.user_id: (r.community, r.size) for r in C.communities(fr).collect()} == (
+        {u: ("1", 3) for u in "123"} | {u: ("4", 3) for u in "456"})
+    passes = [plan for columns, plan in plans if "quality" in columns]
+    assert passes and all("InMemoryTableScan" in plan for plan in passes)
+
+
 def test_communities_are_linked_and_named_after_their_smallest_user(spark):
     folder = data_dir("odd")
     found = friends.friend_communities(spark, folder).collect()
