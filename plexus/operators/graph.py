@@ -323,6 +323,12 @@ def most_connected(fr: DataFrame) -> str | None:
 HEAVY_DEGREE = 1000
 
 
+#: Candidates known through hubs are sent in lists of so many.
+LISTED_TOGETHER = 64
+#: Pairs of users with a common friend that one task counts, about.
+PAIRS_A_PART = 4_000_000
+
+
 def recommendations(fr: DataFrame, k: int = 10, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
     """``user_id, rank, candidate, shared``: per user, the k best non-friends.
 
@@ -330,73 +336,77 @@ def recommendations(fr: DataFrame, k: int = 10, heavy_degree: int = HEAVY_DEGREE
     candidate has ``shared >= 1`` and is neither u nor a friend of u. Ranked
     by shared descending, then candidate id.
 
-    Exact without pairing up all friends of a popular user: friends w with
-    degree up to ``heavy_degree`` (light) contribute their co-friend pairs
-    directly, at most ``heavy_degree ** 2`` per w. Heavier users (hubs) are
-    summarized per user as the sorted array of the user's hub friends, its
-    signature. A candidate reached through light friends gets its hub part
-    from the two signatures. A candidate reached only through hubs scores
-    the overlap of the signatures; since all users of one signature score
-    alike for u, u only takes the first members of each overlapping
-    signature, as many as its exclusions in that signature plus k. Members
-    are ranked with a window group limit, so no signature is sorted whole.
+    Exact without pairing up all friends of a popular user. Users with up to
+    ``heavy_degree`` friends send their whole friend list to each friend, where
+    the ids are counted; that is the only time the pairs are made, and only the
+    lists are shuffled. The friends of more popular users (hubs) are grouped by
+    the set of hubs they know. All users of a set rank the others by common hubs
+    alike, so there is one such ranking a set (:func:`_known_through_hubs`). Of
+    it, a user gets as many as their friends, themselves and k: whoever comes
+    later has k better candidates before them, since friends in common that are
+    no hubs only add to a score.
     """
-    links = both_directions(fr)
-    deg = degrees(fr)
-    hubs = deg.where(F.col("degree") > heavy_degree).select(F.col("user_id").alias("hub"))
-    via = links.select(F.col("user_id").alias("u"), F.col("friend_id").alias("w"))
-
-    light = via.join(hubs.withColumnRenamed("hub", "w"), "w", "left_anti")
-    # shared is symmetric: count each unordered pair once, then mirror it.
-    once = (light.join(light.withColumnRenamed("u", "c"), "w")
-            .where(F.col("u") < F.col("c"))
-            .groupBy("u", "c").agg(F.count(F.lit(1)).alias("light")))
-    pairs = once.unionByName(once.select(F.col("c").alias("u"), F.col("u").alias("c"), "light"))
-    friends_of = links.select(F.col("user_id").alias("u"), F.col("friend_id").alias("c"))
-    pairs = pairs.join(friends_of, ["u", "c"], "left_anti")
-
-    wr = Window.partitionBy("u").orderBy(F.desc("shared"), "c")
-    if hubs.limit(1).count() == 0:
-        return _ranked(pairs.select("u", "c", F.col("light").alias("shared")), wr, k)
-
-    sig = (via.join(hubs.withColumnRenamed("hub", "w"), "w")
-           .groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("sig")))
-    empty = F.array().cast("array<string>")
-    scored_light = (pairs.join(sig, "u", "left")
-                    .join(sig.select(F.col("u").alias("c"), F.col("sig").alias("c_sig")), "c", "left")
-                    .select("u", "c", (F.col("light") + F.size(F.array_intersect(
-                        F.coalesce("sig", empty), F.coalesce("c_sig", empty)))).alias("shared")))
-
-    # Users reached only through hubs: one row per (u, overlapping signature).
-    sig_of_hub = sig.select("sig", F.explode("sig").alias("hub")).distinct()
-    touching = (sig.select("u", F.col("sig").alias("u_sig"), F.explode("sig").alias("hub"))
-                .join(sig_of_hub, "hub").select("u", "u_sig", "sig").distinct()
-                .select("u", "sig", F.size(F.array_intersect("u_sig", "sig")).alias("shared")))
-    excluded = (friends_of.unionByName(pairs.select("u", "c"))
-                .unionByName(sig.select("u", F.col("u").alias("c"))))
-    ex_per_sig = (excluded.join(sig.select(F.col("u").alias("c"), "sig"), "c")
-                  .groupBy("u", "sig").agg(F.count(F.lit(1)).alias("ex")))
-    need = (touching.join(ex_per_sig, ["u", "sig"], "left")
-            .select("u", "sig", "shared", (F.coalesce("ex", F.lit(0)) + k).alias("need")))
-    # One number to the driver: a literal bound lets the member ranking keep
-    # only that many rows per signature in each task (window group limit).
-    depth = need.agg(F.max("need")).first()[0]
-    if depth is None:
-        return _ranked(scored_light, wr, k)
-    w = Window.partitionBy("sig").orderBy("c")
-    members = (sig.select(F.col("u").alias("c"), "sig")
-               .withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= depth))
-    scored_hubs = (need.join(members, "sig").where(F.col("pos") <= F.col("need"))
-                   .select("u", "c", "shared")
-                   .join(excluded, ["u", "c"], "left_anti"))
-
-    return _ranked(scored_light.unionByName(scored_hubs), wr, k)
-
-
-def _ranked(scored: DataFrame, w, k: int) -> DataFrame:
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("u").alias("user_id"), F.col("rank").cast("bigint"),
-                    F.col("c").alias("candidate"), F.col("shared").cast("bigint")))
+    names, links = in_numbers(fr)
+    degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    hubs = cut_lineage(degree.where(F.col("degree") > heavy_degree).select("node"))
+    known = (links.join(hubs.withColumnRenamed("node", "near"), "near")
+             .groupBy("node").agg(F.array_sort(F.collect_list("near")).alias("hubs")))
+    sets = cut_lineage(known.select("hubs").distinct().withColumn("set", F.monotonically_increasing_id() + 1))
+    member = cut_lineage(known.join(sets, "hubs").join(degree, "node")
+                         .select("node", "set", (F.col("degree") + 1 + k).alias("need")))
+    hub = sets.select("set", F.explode("hubs").alias("hub"))
+    common = cut_lineage(hub.join(hub.withColumnRenamed("set", "c_set"), "hub")
+                         .groupBy("set", "c_set").agg(F.count(F.lit(1)).alias("common")))
+
+    tagged = (links.join(member.select(F.col("node").alias("near"), "set"), "near", "left")
+              .select("node", "near", F.coalesce("set", F.lit(0)).alias("set")))
+    lists = cut_lineage(tagged.join(hubs, "node", "left_anti").groupBy("node")
+                        .agg(F.collect_list(F.struct("near", "set")).alias("list"))
+                        .select("node", F.col("list.near").alias("c"), F.col("list.set").alias("c_set")))
+    none = F.lit(0).cast("bigint")
+    sent = (lists.select(F.explode(F.arrays_zip("c", "c_set")).alias("to"), "c", "c_set")
+            .select(F.col("to.c").alias("u"), F.col("to.c_set").alias("set"), "c", "c_set",
+                    F.lit(1).alias("light"), F.lit(False).alias("friend"))
+            .union(lists.select("node", none, "c", "c_set", F.lit(0), F.lit(True)))
+            .union(links.join(hubs, "node").select("node", none, F.array("near"), F.array(none), F.lit(0), F.lit(True)))
+            .union(_known_through_hubs(member, common).select("node", "set", "c", "c_set", F.lit(0), F.lit(False))))
+    pairs = lists.agg(F.sum(F.size("c").cast("bigint") * F.size("c"))).first()[0] or 0
+    parts = max(int(fr.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs // PAIRS_A_PART)
+    scored = (sent.repartition(parts, "u")
+              .select("u", "set", "light", "friend", F.explode(F.arrays_zip("c", "c_set")).alias("to"))
+              .select("u", "set", "light", "friend", "to.c", "to.c_set").where(F.col("u") != F.col("c"))
+              .groupBy("u", "c").agg(F.sum("light").alias("light"), F.max("friend").alias("friend"),
+                                     F.max("set").alias("set"), F.max("c_set").alias("c_set"))
+              .where(~F.col("friend")).join(common, ["set", "c_set"], "left")
+              .select("u", "c", (F.col("light") + F.coalesce("common", none)).alias("shared")))
+    best = Window.partitionBy("u").orderBy(F.desc("shared"), "c")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .join(names.withColumnRenamed("node", "u"), "u")
+            .join(names.withColumnsRenamed({"user_id": "candidate", "node": "c"}), "c")
+            .select("user_id", F.col("rank").cast("bigint").alias("rank"), "candidate", "shared"))
+
+
+def _known_through_hubs(member: DataFrame, common: DataFrame) -> DataFrame:
+    """``node, set, c, c_set``: for each user, lists of those who know most of the same hubs.
+
+    ``member`` has the users who know hubs, the set of these and how many others
+    they ``need``; ``common`` has the number of hubs that two sets share. The
+    others are in the order of common hubs and id, and no set is ranked deeper
+    than one of its users needs.
+    """
+    needs = member.groupBy("set").agg(F.max("need").alias("need"))
+    in_set = Window.partitionBy("c_set").orderBy("c")
+    others = (member.select(F.col("node").alias("c"), F.col("set").alias("c_set"))
+              .withColumn("place", F.row_number().over(in_set)))
+    order = Window.partitionBy("set").orderBy(F.desc("common"), "c")
+    ranked = (common.join(needs, "set").join(others, "c_set").where(F.col("place") <= F.col("need"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= F.col("need")))
+    lists = (ranked.groupBy("set", F.floor((F.col("place") - 1) / LISTED_TOGETHER).alias("part"))
+             .agg(F.collect_list(F.struct("c", "c_set")).alias("list"))
+             .select("set", "part", F.col("list.c").alias("c"), F.col("list.c_set").alias("c_set")))
+    last = F.floor((F.col("need") - 1) / LISTED_TOGETHER)
+    return (member.select("node", "set", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("part"))
+            .join(lists, ["set", "part"]))
 
 
 def campaign_seeds(fr: DataFrame, k: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,6 +185,16 @@ def test_common_friends_are_the_same_for_short_and_long_lists(spark, long_list):
     assert got == {(u, v): sorted(listed[u] & listed[v]) for u in listed for v in listed[u] if u < v and u in listed.get(v, ())}
 
 
+@pytest.mark.parametrize("heavy", [2, 1000])
+def test_recommendations_pair_up_users_once(spark, heavy):
+    fr = spark.createDataFrame([("a", "b"), ("b", "c"), ("b", "d"), ("d", "e")], "user_a STRING, user_b STRING")
+    found = G.recommendations(fr, 10, heavy)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < len(re.findall(r"keys=\[u#\d+L?, c#\d+L?\]", plan)) <= 2  # one count, in two steps at most
+    assert {(r.user_id, r.candidate, r.shared) for r in found.collect()} == {
+        (u, c, 1) for u, c in ["ac", "ad", "ca", "cd", "da", "dc", "be", "eb"]}
+
+
 def test_influence_solves_its_equation(spark):
     # made-up listings: c lists nobody, d is listed by nobody
     listed = {"a": ["b", "c"], "b": ["c"], "d": ["a", "b", "c"]}
