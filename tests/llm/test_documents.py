@@ -166,6 +166,18 @@ def test_every_occurrence_of_a_word_is_cut_by_its_own_draws():
     assert model.decode(long) == "international" * 30 and long != model.cut(" " + "international" * 30)[0]
 
 
+def test_words_cut_together_are_cut_as_one_by_one(monkeypatch):
+    model = varied_pieces.PieceModel(varied_pieces.model_path(), dropout=0.3, seed=0)
+    words = [" " + w for s in sentences(200) for w in s.split()] + [" aaaaaaa", " internationalization" * 5, "  ", "a"]
+    draws = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    alone = [model.cut(w, model.all_skips(w, draws[i:i + 1]))[0] for i, w in enumerate(words)]
+    own = [model.cut(w) for w in words]
+    monkeypatch.setattr(model, "cut", None)
+    assert [np.frombuffer(c[1:], "<i4").tolist() for c in model.cut_all(words, draws)] == alone
+    assert [(np.frombuffer(c[1:], "<i4").tolist(), c[0]) for c in model.cut_all(words)] == own
+    assert alone != [ids for ids, _ in own]
+
+
 def plain_simhash(text):
     found = (text or "").encode().lower().split()
     shingles = [b" ".join(found[i:i + 3]) for i in range(max(1, len(found) - 2))] if found else []
