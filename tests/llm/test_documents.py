@@ -338,6 +338,29 @@ def test_language_model_gives_probabilities_that_add_up_to_one(kinds):
         assert score == pytest.approx(sum(each), rel=1e-4, abs=1e-4)
 
 
+def test_a_learning_step_moves_all_groups_at_once(monkeypatch):
+    rng, moves = np.random.default_rng(3), []
+    rows = rng.integers(0, 1000, (4000, language_model.CONTEXT + 1))
+    model = language_model.Model(np.bincount(rows[:, -1], minlength=1000) + 1.0)
+    before = model.log_chances(rows[:, :-1], rows[:, -1]).mean()
+    old, move = model.targets.state.copy(), language_model.Table.move
+    monkeypatch.setattr(language_model.Table, "move", lambda table, *rest: moves.append(table) or move(table, *rest))
+    few = rows[rows[:, -1] < 500]
+    model.learn(few, 0.1)
+    assert sorted(map(id, moves)) == sorted(map(id, model.tables))
+    untouched = model.group(np.arange(1000)) > model.group(few[:, -1]).max()
+    assert untouched.any() and (model.targets.state == old).all(axis=1).tolist() == untouched.tolist()
+    assert model.train(rows, passes=5).log_chances(rows[:, :-1], rows[:, -1]).mean() > before
+
+
+@pytest.mark.parametrize("size", [1, 200])
+def test_surprise_holds_for_scores_of_any_size(size):
+    scores = np.array([[1, 2, -np.inf], [-3, 0, 1], [5, 5, 5]], np.float32) * size
+    exact = np.exp(scores.astype(float) - scores.max(axis=1, keepdims=True))
+    exact /= exact.sum(axis=1, keepdims=True)
+    assert np.allclose(language_model.surprise(scores, np.array([0, 1, 2])), exact - np.eye(3), atol=1e-6)
+
+
 def test_language_model_beats_word_counts_on_documents_that_it_has_not_seen(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
     found = language_model.score_texts(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 > 0"))
