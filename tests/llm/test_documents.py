@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -353,6 +354,36 @@ def test_a_learning_step_moves_all_groups_at_once(monkeypatch):
     assert model.train(rows, passes=5).log_chances(rows[:, :-1], rows[:, -1]).mean() > before
 
 
+def test_frequent_words_are_in_small_groups():
+    counts = 1e6 / np.arange(1, 10_001)
+    groups = language_model.Model(counts).group(np.arange(10_000))
+    sizes = np.bincount(groups)
+    scores = len(sizes) + np.average(sizes[groups], weights=counts)  # for one word, on average
+    assert (np.diff(groups) >= 0).all() and sizes.min() > 0
+    assert scores < 150  # equal groups take 200
+
+
+def test_words_learned_in_runs_move_vectors_as_single_words_do():
+    rng = np.random.default_rng(5)
+    texts = [np.append(rng.integers(1, 300, n), 0) for n in (0, 1, 15, 16, 17, 400)]
+    runs = language_model.in_runs(np.concatenate(texts), np.array([len(t) for t in texts]))
+    padded = [np.concatenate([np.zeros(language_model.CONTEXT, int), t]) for t in texts]
+    single = np.concatenate([np.lib.stride_tricks.sliding_window_view(p, language_model.CONTEXT + 1) for p in padded])
+    one, other = (language_model.Model(np.ones(300)) for _ in range(2))
+    one.learn(runs, 0.1)
+    other.learn(single, 0.1)
+    for a, b in zip(one.tables, other.tables):
+        assert np.allclose(a.state, b.state, atol=1e-3)
+
+
+def test_splitting_into_words_ends_every_text_with_the_empty_word():
+    texts = [*ODD, " lead", "trail \t\r\n", "a\x0bB\x0cc\x1cd\x85e\u2003f\x00g", "É İ A"]
+    found, each, lengths = language_model.split(pa.array(texts))
+    expected = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    assert lengths.tolist() == [len(e) for e in expected]
+    assert [w.encode() for w in found.take(pa.array(each)).to_pylist()] == [w for e in expected for w in e]
+
+
 @pytest.mark.parametrize("size", [1, 200])
 def test_surprise_holds_for_scores_of_any_size(size):
     scores = np.array([[1, 2, -np.inf], [-3, 0, 1], [5, 5, 5]], np.float32) * size
